@@ -15,6 +15,7 @@ from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
 from creatorlens.operators.versions import latest_per_key
 from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, rfm, views
+from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.session import scratch_path
 from creatorlens.sources import export_csv
@@ -573,3 +574,9 @@ def growth_readiness_score(spark, folder):
 
 def executive_growth_risk_outlook(spark, folder):
     return growth.executive_growth_risk_outlook(growth_view(spark, folder))
+
+
+# Scheduled refresh of every dashboard table.
+
+def dashboard_refresh(spark, folder):
+    return refresh_dashboards(spark, folder, scratch_path(spark, "dashboards"))
