@@ -43,7 +43,8 @@ def exact_ratio(num: str | Column, den: str | Column, digits: int, num_scale: in
     d = F.abs(d)
     magnitude = F.call_function("div", F.abs(n) * F.lit(2 * 10**digits) + d, d * F.lit(2))
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return F.when(d > 0, signed.cast("double") / F.lit(float(10**digits)))
+    # Scaling back in decimal keeps the conversion to double correctly rounded even past 2**53.
+    return F.when(d > 0, (signed.cast("decimal(38,0)") / F.lit(10**digits)).cast("double"))
 
 
 def exact_pct(num: str | Column, den: str | Column, digits: int = 2, num_scale: int = 0, den_scale: int = 0) -> Column:

@@ -1,7 +1,8 @@
 """One scheduled run that recomputes and writes every report table behind the campaign dashboards.
 
-The executive and campaign views are written once to shared storage; every
-report then reads those copies instead of re-joining the clean tables, and
+The executive and campaign views are written once to shared storage (see
+``Warehouse``); every report reads those copies instead of re-joining the
+clean tables, and
 the small report jobs run concurrently so the cluster stays busy while each
 one plans and commits.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, views
 from creatorlens.plans.warehouse import Warehouse
-from creatorlens.session import scratch_path
 from creatorlens.sources import write_parquet
 
 # Reports by the view they read.
@@ -78,16 +78,10 @@ def report_plans(wh: Warehouse, executive_rows: DataFrame, campaign_rows: DataFr
     return plans
 
 
-def refresh_dashboards(spark: SparkSession, folder: str, out_dir: str, parallelism: int = 4) -> DataFrame:
+def refresh_dashboards(spark: SparkSession, folder: str, out_dir: str, parallelism: int = 8) -> DataFrame:
     """Write every dashboard report under ``out_dir``; return (report_name, path) for each."""
     wh = Warehouse.for_folder(spark, folder)
-    performance, campaigns = wh.clean("campaign_performance"), wh.clean("campaigns")
-    exec_path = write_parquet(
-        views.executive_analytics(performance, campaigns, wh.clean("brands"), wh.clean("influencers")),
-        scratch_path(spark, "vw-executive"),
-    )
-    camp_path = write_parquet(views.campaign_effectiveness(performance, campaigns), scratch_path(spark, "vw-campaign"))
-    plans = report_plans(wh, spark.read.parquet(exec_path), spark.read.parquet(camp_path))
+    plans = report_plans(wh, wh.executive_view(), wh.campaign_view())
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
         name, df = item

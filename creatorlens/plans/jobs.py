@@ -31,15 +31,11 @@ def export(df: DataFrame, name: str) -> str:
 
 
 def executive_view(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse(spark, folder)
-    return views.executive_analytics(
-        wh.clean("campaign_performance"), wh.clean("campaigns"), wh.clean("brands"), wh.clean("influencers")
-    )
+    return warehouse(spark, folder).executive_view()
 
 
 def campaign_view(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse(spark, folder)
-    return views.campaign_effectiveness(wh.clean("campaign_performance"), wh.clean("campaigns"))
+    return warehouse(spark, folder).campaign_view()
 
 
 def value_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import cleaning
+from creatorlens.plans import views
 from creatorlens.schemas import RAW_TABLES
 from creatorlens.session import scratch_path
 from creatorlens.sources import read_raw_parquet, write_parquet
@@ -30,7 +31,8 @@ class Warehouse:
         self._raw = dict(raw)
         self._materialize = materialize
         self._clean: dict[str, DataFrame] = {}
-        self._lock = threading.Lock()
+        self._views: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -72,3 +74,27 @@ class Warehouse:
 
     def clean_tables(self) -> dict[str, DataFrame]:
         return {name: self.clean(name) for name in RAW_TABLES}
+
+    def _materialised(self, label: str, plan: DataFrame) -> DataFrame:
+        with self._lock:
+            if label not in self._views:
+                if self._materialize:
+                    plan = self.spark.read.parquet(write_parquet(plan, scratch_path(self.spark, label)))
+                self._views[label] = plan
+            return self._views[label]
+
+    def executive_view(self) -> DataFrame:
+        """The executive analytics view (star join of the clean tables), written once and read back.
+
+        About seventy reports read this view; writing it once replaces one
+        star join per report with a columnar scan of the needed columns.
+        """
+        plan = views.executive_analytics(
+            self.clean("campaign_performance"), self.clean("campaigns"), self.clean("brands"), self.clean("influencers")
+        )
+        return self._materialised("vw-executive", plan)
+
+    def campaign_view(self) -> DataFrame:
+        """The campaign effectiveness view, written once and read back."""
+        plan = views.campaign_effectiveness(self.clean("campaign_performance"), self.clean("campaigns"))
+        return self._materialised("vw-campaign", plan)

@@ -17,12 +17,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a headed CSV export (one folder of part files) and return its path.
 
-    Dates are written as yyyy-MM-dd and timestamps in ISO form, so the export
-    reads back with the same values.
+    Dates are written as yyyy-MM-dd and timestamps in ISO form, and text keeps
+    its leading and trailing spaces, so the export reads back with the same
+    values (a NULL is an empty field, an empty text a quoted empty field).
     """
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

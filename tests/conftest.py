@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from creatorlens.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from creatorlens.session import build_session
+
     session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
