@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions import exact_pct
+from creatorlens.functions import exact_pct, exact_ratio
 from creatorlens.operators.cleaning import parsed_engagement_rate
 from creatorlens.operators.timeseries import change_from_previous
 from creatorlens.plans.growth import month_label
@@ -107,3 +107,31 @@ def approx_platform_influencer_counts(view: DataFrame, rsd: float = DISTINCT_RSD
     )
     joined = estimates.join(exact, estimates["platform"].eqNullSafe(exact["exact_platform"]), "left")
     return joined.select("platform", F.coalesce("exact", "estimate").cast("bigint").alias("influencer_count"))
+
+
+def campaign_basis_cost_per_conversion(view: DataFrame) -> DataFrame:
+    """Budget per conversion with each campaign's budget counted once (per distinct budget it carries).
+
+    The dashboard version adds the budget again for every performance record,
+    which inflates the cost by the number of records per campaign.
+    """
+    budgets = view.filter(F.col(BUD).isNotNull()).select("campaign_id", BUD).distinct().agg(F.sum(BUD).alias("b"))
+    b = budgets.scalar()
+    conversions = view.agg(F.sum("conversions").alias("v"))
+    return conversions.select(
+        b.cast("double").alias("total_budget"),
+        F.col("v").alias("total_conversions"),
+        exact_ratio(b, "v", 2, num_scale=2).alias("cost_per_conversion"),
+    )
+
+
+def avg_spend_per_active_month(view: DataFrame) -> DataFrame:
+    """Budget summed per record divided by the number of distinct calendar months (year and month) with records.
+
+    The dashboard version counts month numbers, so June of two years counts once.
+    """
+    sums = view.agg(F.sum(BUD).alias("b"), F.count_distinct(month_label()).alias("m"))
+    return sums.select(
+        F.col("m").alias("active_months"),
+        exact_ratio("b", "m", 2, num_scale=2).alias("avg_spend_per_active_month"),
+    )

@@ -4,7 +4,7 @@ The approximate reports have no reference SQL: their tests check the
 stated error bounds instead.
 """
 
-from creatorlens.plans.sqltext import xpct
+from creatorlens.plans.sqltext import xpct, xratio
 from creatorlens.plans.views_sql import with_views
 
 REVENUE_MONTH_OVER_MONTH = with_views(
@@ -34,3 +34,24 @@ CAMPAIGN_KPI_ROLLUP = with_views(
 PERFORMANCE_LATEST_VERSION = with_views(
     "SELECT DISTINCT * FROM p_parsed QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY performance_id)"
 )
+CAMPAIGN_BASIS_COST_PER_CONVERSION = with_views(
+    ", b AS (SELECT sum(campaign_budget) AS b FROM (SELECT DISTINCT campaign_id, campaign_budget FROM v_camp "
+    "WHERE campaign_budget IS NOT NULL) d), v AS (SELECT sum(conversions) AS v FROM v_camp) "
+    f"SELECT CAST(b AS DOUBLE) AS total_budget, CAST(v AS BIGINT) AS total_conversions, {xratio('b', 'v', 2, 2, 0)} "
+    "AS cost_per_conversion FROM b, v"
+)
+AVG_SPEND_PER_ACTIVE_MONTH = with_views(
+    "SELECT CAST(count(DISTINCT strftime(date, '%Y-%m')) AS BIGINT) AS active_months, "
+    f"{xratio('sum(campaign_budget)', 'count(DISTINCT strftime(date, ' + chr(39) + '%Y-%m' + chr(39) + '))', 2, 2, 0)} "
+    "AS avg_spend_per_active_month FROM v_growth"
+)
+CAMPAIGN_PAYMENT_STATUS = with_views(
+    ", p AS (SELECT campaign_id, count(*) AS n, sum(CASE WHEN payment_status = 'Paid' THEN amount_paid ELSE 0 END) AS paid, "
+    "sum(CASE WHEN payment_status = 'Pending' THEN amount_paid ELSE 0 END) AS pending FROM c_payments "
+    "WHERE campaign_id IS NOT NULL GROUP BY campaign_id), "
+    "c AS (SELECT DISTINCT campaign_id, campaign_budget FROM c_campaigns WHERE campaign_id IS NOT NULL) "
+    "SELECT c.campaign_id, c.campaign_budget, CAST(COALESCE(p.n, 0) AS BIGINT) AS payments, "
+    "CAST(COALESCE(p.paid, 0) AS DOUBLE) AS amount_paid, CAST(COALESCE(p.pending, 0) AS DOUBLE) AS amount_pending, "
+    f"{xpct('COALESCE(p.paid, 0)', 'c.campaign_budget', 2, 2, 2)} AS paid_pct_of_budget "
+    "FROM c LEFT JOIN p ON c.campaign_id = p.campaign_id"
+)

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, views
+from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, payments, views
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.sources import write_parquet
 
@@ -75,6 +75,9 @@ def report_plans(wh: Warehouse, executive_rows: DataFrame, campaign_rows: DataFr
     plans["campaign_basis_roi"] = corrections.campaign_basis_roi(executive_rows)
     plans["revenue_month_over_month"] = corrections.revenue_month_over_month(campaign_rows)
     plans["revenue_growth_by_year"] = corrections.revenue_growth_by_year(growth_rows)
+    plans["campaign_basis_cost_per_conversion"] = corrections.campaign_basis_cost_per_conversion(campaign_rows)
+    plans["avg_spend_per_active_month"] = corrections.avg_spend_per_active_month(growth_rows)
+    plans["campaign_payment_status"] = payments.campaign_payment_status(campaigns, wh.clean("payments"))
     return plans
 
 

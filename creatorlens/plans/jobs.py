@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
 from creatorlens.operators.versions import latest_per_key
-from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, rfm, views
+from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.session import scratch_path
@@ -130,6 +130,19 @@ def campaign_kpi_rollup(spark, folder):
     return corrections.campaign_kpi_rollup(executive_view(spark, folder))
 
 
+def campaign_basis_cost_per_conversion(spark, folder):
+    return corrections.campaign_basis_cost_per_conversion(campaign_view(spark, folder))
+
+
+def avg_spend_per_active_month(spark, folder):
+    return corrections.avg_spend_per_active_month(growth_view(spark, folder))
+
+
+def campaign_payment_status(spark, folder):
+    wh = warehouse(spark, folder)
+    return payments.campaign_payment_status(wh.clean("campaigns"), wh.clean("payments"))
+
+
 # Audits.
 
 def table_row_counts(spark, folder):
