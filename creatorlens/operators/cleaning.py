@@ -75,10 +75,11 @@ def engagement_median(raw_influencers: DataFrame) -> Column:
 
 def clean_influencers(raw: DataFrame) -> DataFrame:
     """Parse and median-impute engagement rates, flag high engagement, normalise city, drop exact copies."""
-    median = engagement_median(raw)
+    with_median = raw.withColumn("_median", engagement_median(raw))
+    median = F.col("_median")
     rate = F.coalesce(parsed_engagement_rate(raw), median)
     city = blank_to_null("city")
-    out = raw.select(
+    out = with_median.select(
         blank_to_null("influencer_id").alias("influencer_id"),
         blank_to_null("influencer_name").alias("influencer_name"),
         blank_to_null("platform").alias("platform"),
