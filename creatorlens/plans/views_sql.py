@@ -59,7 +59,8 @@ c_campaigns AS (
 p_parsed AS (
   SELECT {nz('performance_id')} AS performance_id, {nz('campaign_id')} AS campaign_id, {pdate(nz('date'))} AS date,
          {', '.join(f"{pcount(m)} AS {m}" for m in METRICS)},
-         {pmoney('revenue_generated')} AS revenue_generated, ingested_at
+         {pmoney('revenue_generated')} AS revenue_generated,
+         CAST(timezone('UTC', ingested_at) AS TIMESTAMP) AS ingested_at
   FROM campaign_performance
 ),
 p_budgets AS (
