@@ -123,18 +123,28 @@ def parse_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -
 
 
 def clean_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -> DataFrame:
-    """Parse dates, default missing ends, derive duration and the repeat-brand flag, drop exact copies."""
+    """Parse dates, default missing ends, derive duration and the repeat-brand flag, drop exact copies.
+
+    Brand rows are counted over every input row, then copies are removed, and
+    only then are the counts joined on. The derived columns are functions of
+    the parsed row, so removing copies first gives the same table, and the
+    de-duplication shuffle (hashed on the whole row) never inherits the
+    brand_id partitioning of the join, where one brand can own a large share
+    of all campaigns.
+    """
     parsed = parse_campaigns(raw, default_days)
+    counts = brand_campaign_counts(parsed)
     days = F.datediff("campaign_end_date", "campaign_start_date")
     out = (
-        parsed.join(brand_campaign_counts(parsed), "brand_id", "left")
+        parsed.dropDuplicates()
+        .join(counts, "brand_id", "left")
         .withColumn("campaign_duration_days", F.when(days < 1, F.lit(1)).otherwise(days))
         .withColumn(
             "is_repeat_brand",
             F.when(F.col("brand_campaign_rows") > 1, F.lit("Yes")).otherwise(F.lit("No")),
         )
     )
-    return _in_clean_order(out, "campaigns").dropDuplicates()
+    return _in_clean_order(out, "campaigns")
 
 
 def parse_performance(raw: DataFrame) -> DataFrame:
@@ -149,29 +159,51 @@ def parse_performance(raw: DataFrame) -> DataFrame:
     )
 
 
-def campaign_budgets(raw_campaigns: DataFrame) -> DataFrame:
-    """Distinct (campaign_id, campaign_budget) pairs recorded in the campaigns export."""
+def campaign_budget_bounds(raw_campaigns: DataFrame) -> DataFrame:
+    """Per campaign id in the campaigns export: smallest and largest budget, and whether a budget is missing.
+
+    One row per campaign, partially aggregated before the shuffle. A record's
+    set of return flags over all budgets of its campaign follows from these
+    three values alone.
+    """
     return (
         raw_campaigns.select(blank_to_null("campaign_id").alias("campaign_id"), F.col("campaign_budget"))
         .filter(F.col("campaign_id").isNotNull())
-        .distinct()
+        .groupBy("campaign_id")
+        .agg(
+            F.min("campaign_budget").alias("_lowest_budget"),
+            F.max("campaign_budget").alias("_highest_budget"),
+            F.bool_or(F.col("campaign_budget").isNull()).alias("_missing_budget"),
+            F.lit(True).alias("_known_campaign"),
+        )
     )
 
 
-def flag_performance(parsed: DataFrame, budgets: DataFrame) -> DataFrame:
+def flag_performance(parsed: DataFrame, bounds: DataFrame) -> DataFrame:
     """Attach the return-on-budget, negative-revenue and zero-engagement flags.
 
-    A row gets one return flag per distinct budget recorded for its campaign
-    (so a campaign exported twice with two budgets can give two rows), and
-    'Low' when the campaign is unknown. The budget itself is not kept.
+    A record gets one return flag per distinct budget recorded for its
+    campaign: 'High' when its revenue exceeds that budget, else 'Low' (also
+    for a missing budget or an unknown campaign). So it carries 'High' when
+    revenue exceeds the smallest budget, and 'Low' when the campaign is
+    unknown, has a missing budget, or revenue does not exceed the largest
+    budget; a campaign exported with two budgets can give both. The budget
+    lookup has one row per campaign, so the join never repeats a record, and
+    nothing after it depends on its partitioning, which lets adaptive
+    execution split the partition of a hot campaign.
     """
-    joined = parsed.join(budgets, "campaign_id", "left")
+    rev = F.col("revenue_generated")
+    high = F.coalesce(rev > F.col("_lowest_budget"), F.lit(False))
+    low = (
+        F.col("_known_campaign").isNull()
+        | F.coalesce(F.col("_missing_budget"), F.lit(False))
+        | F.coalesce(rev <= F.col("_highest_budget"), F.lit(False))
+    )
+    flags = F.filter(F.array(F.when(high, F.lit("High")), F.when(low, F.lit("Low"))), lambda f: f.isNotNull())
+    joined = parsed.join(bounds, "campaign_id", "left")
     return _in_clean_order(
-        joined.withColumn(
-            "roi_flag",
-            F.when(F.col("revenue_generated") > F.col("campaign_budget"), F.lit("High")).otherwise(F.lit("Low")),
-        )
-        .withColumn("revenue_anomaly", F.when(F.col("revenue_generated") < 0, F.lit("Yes")).otherwise(F.lit("No")))
+        joined.withColumn("roi_flag", F.explode(flags))
+        .withColumn("revenue_anomaly", F.when(rev < 0, F.lit("Yes")).otherwise(F.lit("No")))
         .withColumn(
             "zero_engagement_flag",
             F.when((F.col("likes") == 0) & (F.col("comments") == 0) & (F.col("shares") == 0), F.lit("Yes")).otherwise(
@@ -183,8 +215,14 @@ def flag_performance(parsed: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def clean_performance(raw: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
-    """Parse and zero-fill metrics, flag each record, drop exact copies."""
-    return flag_performance(parse_performance(raw), campaign_budgets(raw_campaigns)).dropDuplicates()
+    """Parse and zero-fill metrics, drop exact copies, flag each record.
+
+    Copies are removed on the parsed rows (hashed on the whole row) before the
+    flags are attached; the flags are a function of the row and its
+    campaign's budgets, so the result equals flagging first and removing
+    copies after.
+    """
+    return flag_performance(parse_performance(raw).dropDuplicates(), campaign_budget_bounds(raw_campaigns))
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
