@@ -54,3 +54,23 @@ def test_approximate_distinct_counts_are_close_and_exact_when_small(spark):
     got = {r.platform: r.influencer_count for r in corrections.approx_platform_influencer_counts(df).collect()}
     assert got["small"] == 60 and got[None] == 1
     assert abs(got["big"] - 5000) <= 0.05 * 5000
+
+
+def test_exact_ratio_equals_decimal_half_up_on_random_operands(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from creatorlens.functions import exact_ratio
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        scale = rng.choice([1, 10, 1000, 10**6, 10**12])
+        rows.append((Decimal(rng.randint(-scale, scale)) / 100, Decimal(rng.randint(-scale, scale)) / 100))
+    rows += [(Decimal("1.15"), Decimal("1.00")), (Decimal("0.00"), Decimal("0.00")), (Decimal("-0.05"), Decimal("0.10"))]
+    df = spark.createDataFrame(rows, "n decimal(20,2), d decimal(20,2)")
+    for digits in (0, 2, 4):
+        got = [r[0] for r in df.select(exact_ratio("n", "d", digits, 2, 2)).collect()]
+        quantum = Decimal(1).scaleb(-digits)
+        for (n, d), value in zip(rows, got):
+            expected = None if d == 0 else float((n / d).quantize(quantum, rounding=ROUND_HALF_UP))
+            assert value == expected, (n, d, digits, value, expected)
