@@ -33,14 +33,16 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_raw_parquet(spark, folder, name) for name in RAW_TABLES}
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export with every column as text, then conform it.
 
     Reading as text keeps values such as '12.0' or '2023-02-30' intact for the
-    cleaning step, which parses them under its own rules.
+    cleaning step, which parses them under its own rules. ``multi_line`` allows
+    quoted fields with line breaks, but then each file is read by a single
+    task, so it is off by default and large exports stay splittable.
     """
     text_schema = ", ".join(f"`{f.name}` string" for f in RAW_SCHEMAS[table].fields)
-    df = spark.read.csv(path, header=True, schema=text_schema, mode="PERMISSIVE", multiLine=True, escape='"')
+    df = spark.read.csv(path, header=True, schema=text_schema, mode="PERMISSIVE", multiLine=multi_line, escape='"')
     return conform_raw(df, table)
 
 
