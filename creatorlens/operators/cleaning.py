@@ -214,15 +214,19 @@ def flag_performance(parsed: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def clean_performance(raw: DataFrame, raw_campaigns: DataFrame) -> DataFrame:
+def clean_performance(raw: DataFrame, raw_campaigns: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Parse and zero-fill metrics, drop exact copies, flag each record.
 
     Copies are removed on the parsed rows (hashed on the whole row) before the
     flags are attached; the flags are a function of the row and its
     campaign's budgets, so the result equals flagging first and removing
-    copies after.
+    copies after. ``bounds`` is ``campaign_budget_bounds(raw_campaigns)``;
+    passing a written copy of it lets the join read both sides from plain
+    shuffles, the shape in which adaptive execution splits a hot campaign.
     """
-    return flag_performance(parse_performance(raw).dropDuplicates(), campaign_budget_bounds(raw_campaigns))
+    if bounds is None:
+        bounds = campaign_budget_bounds(raw_campaigns)
+    return flag_performance(parse_performance(raw).dropDuplicates(), bounds)
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:

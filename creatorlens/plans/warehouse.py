@@ -31,7 +31,7 @@ class Warehouse:
         self._raw = dict(raw)
         self._materialize = materialize
         self._clean: dict[str, DataFrame] = {}
-        self._views: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -56,7 +56,9 @@ class Warehouse:
         if table == "campaigns":
             return cleaning.clean_campaigns(self._raw["campaigns"])
         if table == "campaign_performance":
-            return cleaning.clean_performance(self._raw["campaign_performance"], self._raw["campaigns"])
+            return cleaning.clean_performance(
+                self._raw["campaign_performance"], self._raw["campaigns"], bounds=self.budget_bounds()
+            )
         if table == "payments":
             return cleaning.clean_payments(self._raw["payments"])
         raise KeyError(table)
@@ -77,11 +79,21 @@ class Warehouse:
 
     def _materialised(self, label: str, plan: DataFrame) -> DataFrame:
         with self._lock:
-            if label not in self._views:
+            if label not in self._tables:
                 if self._materialize:
                     plan = self.spark.read.parquet(write_parquet(plan, scratch_path(self.spark, label)))
-                self._views[label] = plan
-            return self._views[label]
+                self._tables[label] = plan
+            return self._tables[label]
+
+    def budget_bounds(self) -> DataFrame:
+        """Per campaign, the smallest and largest recorded budget and whether one is missing, written once.
+
+        Read back from storage, this lookup enters the performance join
+        through a plain shuffle, so adaptive execution can split the
+        partition of a campaign that holds a large share of all records; it
+        is also the static side of the streaming jobs.
+        """
+        return self._materialised("budget-bounds", cleaning.campaign_budget_bounds(self._raw["campaigns"]))
 
     def executive_view(self) -> DataFrame:
         """The executive analytics view (star join of the clean tables), written once and read back.

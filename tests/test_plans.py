@@ -49,3 +49,34 @@ def test_views_share_row_counts_and_curves_end_at_totals(spark, data_dir):
     audience = jobs.vw_audience_traffic_quality(spark, folder).filter("date IS NOT NULL")
     dated = audience.selectExpr("sum(likes + comments + shares)").first()[0]
     assert last.agg(F.sum("last")).first()[0] == dated
+
+
+def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp_path):
+    from creatorlens.operators import cleaning
+    from creatorlens.sources import read_raw_parquet
+
+    folder = str(data_dir / "odd")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw_campaigns = read_raw_parquet(spark, folder, "campaigns")
+        cleaning.campaign_budget_bounds(raw_campaigns).write.parquet(str(tmp_path / "bounds"))
+        bounds = spark.read.parquet(str(tmp_path / "bounds"))
+        df = cleaning.clean_performance(read_raw_parquet(spark, folder, "campaign_performance"), raw_campaigns, bounds)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(df, mode="simple")
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
