@@ -2,7 +2,9 @@
 
 Audits that compare ids treat missing markers as NULL and never report a
 NULL id; anti-joins on equality also keep a NULL parent key from hiding
-orphans. Counting audits return one row per table or constraint, zeros
+orphans. Parent keys enter anti-joins without a distinct step (repeats do not
+change an anti-join), so both sides are plain shuffles and adaptive
+execution can split the partition of a hot child key. Counting audits return one row per table or constraint, zeros
 included, built from one aggregation per table and a union.
 """
 
@@ -136,7 +138,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         )
     for child, child_col, parent, parent_col in FOREIGN_KEYS:
         values = tables[child].select(child_col).filter(F.col(child_col).isNotNull())
-        keys = tables[parent].select(F.col(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull()).distinct()
+        keys = tables[parent].select(F.col(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull())
         missing = values.join(keys, values[child_col] == keys["_parent"], "left_anti")
         frames.append(
             missing.agg(F.count(F.lit(1)).alias("violations")).select(
