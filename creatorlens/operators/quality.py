@@ -2,10 +2,10 @@
 
 Audits that compare ids treat missing markers as NULL and never report a
 NULL id; anti-joins on equality also keep a NULL parent key from hiding
-orphans. Parent keys enter anti-joins without a distinct step (repeats do not
-change an anti-join), so both sides are plain shuffles and adaptive
-execution can split the partition of a hot child key. Counting audits return one row per table or constraint, zeros
-included, built from one aggregation per table and a union.
+orphans. The child side of each anti-join is aggregated first (distinct ids,
+or row counts per id), so a key that fills a third of a table costs one row
+per task before the shuffle. Counting audits return one row per table or
+constraint, zeros included, built from one aggregation per table and a union.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_ids(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Distinct non-missing child ids that equal no parent id (exact text)."""
-    ids = child.select(blank_to_null(child_col).alias(child_col)).filter(F.col(child_col).isNotNull())
+    ids = child.select(blank_to_null(child_col).alias(child_col)).filter(F.col(child_col).isNotNull()).distinct()
     parents = parent.select(blank_to_null(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull())
-    return ids.join(parents, ids[child_col] == parents["_parent"], "left_anti").distinct()
+    return ids.join(parents, ids[child_col] == parents["_parent"], "left_anti")
 
 
 def null_budgets(campaigns: DataFrame) -> DataFrame:
@@ -137,11 +137,11 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     for child, child_col, parent, parent_col in FOREIGN_KEYS:
-        values = tables[child].select(child_col).filter(F.col(child_col).isNotNull())
+        values = tables[child].filter(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("n"))
         keys = tables[parent].select(F.col(parent_col).alias("_parent")).filter(F.col("_parent").isNotNull())
         missing = values.join(keys, values[child_col] == keys["_parent"], "left_anti")
         frames.append(
-            missing.agg(F.count(F.lit(1)).alias("violations")).select(
+            missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
                 F.lit(child).alias("table_name"), F.lit(f"foreign_key_{child_col}").alias("constraint_name"), "violations"
             )
         )
