@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions import exact_pct, exact_ratio, ratio_compare, safe_divide
 from creatorlens.operators.timeseries import fill_and_accumulate
-from creatorlens.plans.executive import share_of_campaigns_with
+from creatorlens.plans.executive import share_of_keys_with
 from creatorlens.plans.views import engagement
 
 BUD = "campaign_budget"
@@ -56,7 +56,7 @@ def high_impact_influencer_pct(view: DataFrame) -> DataFrame:
     qualifies = (F.col("impressions") > 0) & ratio_compare(
         engagement() * F.lit(100), "impressions", ">", HIGH_IMPACT_PCT
     )
-    return share_of_campaigns_with(view, qualifies, "high_impact_influencer_pct", key="influencer_id")
+    return share_of_keys_with(view, qualifies, "high_impact_influencer_pct", key="influencer_id")
 
 
 def traffic_quality_index(view: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def revenue_volatility_score(view: DataFrame) -> DataFrame:
     return view.agg(round_double(_volatility(REV), 2).alias("revenue_volatility_score"))
 
 
-def campaign_totals(view: DataFrame, key: str = "campaign_id", value: str = REV) -> DataFrame:
+def group_totals(view: DataFrame, key: str = "campaign_id", value: str = REV) -> DataFrame:
     """Sum of ``value`` per ``key``."""
     return view.groupBy(key).agg(F.sum(value).alias("total"))
 
@@ -88,10 +88,10 @@ def largest_share_pct(totals: DataFrame, name: str) -> DataFrame:
 
 
 def revenue_concentration_percent(view: DataFrame) -> DataFrame:
-    return largest_share_pct(campaign_totals(view), "revenue_concentration_percent")
+    return largest_share_pct(group_totals(view), "revenue_concentration_percent")
 
 
-def share_of_campaigns_with(view: DataFrame, row_test: F.Column, name: str, key: str = "campaign_id") -> DataFrame:
+def share_of_keys_with(view: DataFrame, row_test: F.Column, name: str, key: str = "campaign_id") -> DataFrame:
     """100 * the number of ``key`` values having any row that passes ``row_test`` / all ``key`` values."""
     per_key = view.groupBy(key).agg(F.bool_or(F.coalesce(row_test, F.lit(False))).alias("hit"))
     return per_key.agg(
@@ -100,7 +100,7 @@ def share_of_campaigns_with(view: DataFrame, row_test: F.Column, name: str, key:
 
 
 def campaign_failure_ratio(view: DataFrame) -> DataFrame:
-    return share_of_campaigns_with(view, F.col(REV) == 0, "campaign_failure_ratio")
+    return share_of_keys_with(view, F.col(REV) == 0, "campaign_failure_ratio")
 
 
 def capital_exposed(view: DataFrame, statuses: tuple[str, ...] = EXPOSED_STATUSES) -> DataFrame:
@@ -120,7 +120,7 @@ def executive_revenue_signal(view: DataFrame) -> DataFrame:
 
 
 def revenue_coverage_index(view: DataFrame) -> DataFrame:
-    return share_of_campaigns_with(view, F.col(REV) > 0, "revenue_coverage_index")
+    return share_of_keys_with(view, F.col(REV) > 0, "revenue_coverage_index")
 
 
 def business_scalability_score(view: DataFrame) -> DataFrame:

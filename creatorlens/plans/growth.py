@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions import exact_pct, exact_ratio, ratio_compare, round_double, safe_divide
-from creatorlens.plans.executive import share_of_campaigns_with
+from creatorlens.plans.executive import share_of_keys_with
 
 BUD = "campaign_budget"
 
@@ -117,7 +117,7 @@ def campaign_type_scalability(view: DataFrame) -> DataFrame:
 
 def sustainable_campaign_pct(view: DataFrame) -> DataFrame:
     qualifies = F.col(BUD).isNotNull() & (F.col("revenue") > F.col(BUD))
-    return share_of_campaigns_with(view, qualifies, "sustainable_campaign_pct")
+    return share_of_keys_with(view, qualifies, "sustainable_campaign_pct")
 
 
 def _return_and_conversion(view: DataFrame) -> DataFrame:

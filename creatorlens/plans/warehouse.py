@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import cleaning
 from creatorlens.plans import views
 from creatorlens.schemas import RAW_TABLES
-from creatorlens.session import scratch_path
+from creatorlens.session import application_id, scratch_path
 from creatorlens.sources import read_raw_parquet, write_parquet
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}
@@ -37,7 +37,7 @@ class Warehouse:
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
         """The warehouse over ``<folder>/<table>.parquet``, shared within one Spark application."""
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+        key = (application_id(spark), folder.rstrip("/"))
         with _OPEN_LOCK:
             if key not in _OPEN:
                 raw = {name: read_raw_parquet(spark, folder, name) for name in RAW_TABLES}

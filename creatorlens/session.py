@@ -53,6 +53,11 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id, used to scope per-application caches."""
+    return spark.conf.get("spark.app.id")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the storage root for one materialised table."""
     return f"{storage_root(spark)}/creatorlens/{label}-{uuid.uuid4().hex}"
