@@ -38,3 +38,11 @@ def test_database_table_reads_in_parallel_ranges(spark):
     back = read_jdbc_table(spark, url, "PERF", props, partition_column="K", lower_bound=1, upper_bound=40, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r[1] for r in back.collect()) == sorted(r[1] for r in rows)
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from creatorlens.__main__ import job_names, main
+
+    assert "top_campaigns" in job_names() and "dashboard_refresh" in job_names()
+    assert main(["run", "top_campaigns", "--input", str(data_dir / "sf0.001"), "--output", str(tmp_path / "top")]) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
