@@ -26,9 +26,16 @@ _OPEN_LOCK = threading.Lock()
 class Warehouse:
     """Raw tables of one data set and lazily materialised clean copies of them."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], materialize: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: dict[str, DataFrame] | None = None,
+        materialize: bool = True,
+        folder: str | None = None,
+    ):
         self.spark = spark
-        self._raw = dict(raw)
+        self._raw = dict(raw or {})
+        self._folder = folder
         self._materialize = materialize
         self._clean: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
@@ -36,31 +43,38 @@ class Warehouse:
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """The warehouse over ``<folder>/<table>.parquet``, shared within one Spark application."""
+        """The warehouse over ``<folder>/<table>.parquet``, shared within one Spark application.
+
+        Raw tables are opened on first use, so a job only needs the tables it reads.
+        """
         key = (application_id(spark), folder.rstrip("/"))
         with _OPEN_LOCK:
             if key not in _OPEN:
-                raw = {name: read_raw_parquet(spark, folder, name) for name in RAW_TABLES}
-                _OPEN[key] = cls(spark, raw)
+                _OPEN[key] = cls(spark, folder=folder.rstrip("/"))
             return _OPEN[key]
 
     def raw(self, table: str) -> DataFrame:
-        return self._raw[table]
+        with self._lock:
+            if table not in self._raw:
+                if self._folder is None or table not in RAW_TABLES:
+                    raise KeyError(table)
+                self._raw[table] = read_raw_parquet(self.spark, self._folder, table)
+            return self._raw[table]
 
     def cleaning_plan(self, table: str) -> DataFrame:
         """The lazy cleaning plan of one table, straight from the raw input."""
         if table == "brands":
-            return cleaning.clean_brands(self._raw["brands"])
+            return cleaning.clean_brands(self.raw("brands"))
         if table == "influencers":
-            return cleaning.clean_influencers(self._raw["influencers"])
+            return cleaning.clean_influencers(self.raw("influencers"))
         if table == "campaigns":
-            return cleaning.clean_campaigns(self._raw["campaigns"])
+            return cleaning.clean_campaigns(self.raw("campaigns"))
         if table == "campaign_performance":
             return cleaning.clean_performance(
-                self._raw["campaign_performance"], self._raw["campaigns"], bounds=self.budget_bounds()
+                self.raw("campaign_performance"), self.raw("campaigns"), bounds=self.budget_bounds()
             )
         if table == "payments":
-            return cleaning.clean_payments(self._raw["payments"])
+            return cleaning.clean_payments(self.raw("payments"))
         raise KeyError(table)
 
     def clean(self, table: str) -> DataFrame:
@@ -93,7 +107,7 @@ class Warehouse:
         partition of a campaign that holds a large share of all records; it
         is also the static side of the streaming jobs.
         """
-        return self._materialised("budget-bounds", cleaning.campaign_budget_bounds(self._raw["campaigns"]))
+        return self._materialised("budget-bounds", cleaning.campaign_budget_bounds(self.raw("campaigns")))
 
     def executive_view(self) -> DataFrame:
         """The executive analytics view (star join of the clean tables), written once and read back.
