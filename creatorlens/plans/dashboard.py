@@ -9,7 +9,9 @@ one plans and commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,12 +53,16 @@ GROWTH_REPORTS = (
 )
 
 
-def report_plans(wh: Warehouse, executive_rows: DataFrame, campaign_rows: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard report as a lazy DataFrame over the given view rows."""
+def report_builders(wh: Warehouse, executive_rows: DataFrame, campaign_rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Every dashboard report as a function that builds its lazy DataFrame over the given view rows.
+
+    Building a plan costs analysis round trips, so the refresh builds each
+    report inside the worker that writes it.
+    """
     value = views.brand_influencer_value(executive_rows)
     audience_rows = views.audience_traffic_quality(executive_rows)
     growth_rows = views.growth_strategy(audience_rows)
-    plans: dict[str, DataFrame] = {}
+    builders: dict[str, Callable[[], DataFrame]] = {}
     for names, module, rows in (
         (EXECUTIVE_REPORTS, executive, executive_rows),
         (CAMPAIGN_REPORTS, campaign, campaign_rows),
@@ -65,31 +71,31 @@ def report_plans(wh: Warehouse, executive_rows: DataFrame, campaign_rows: DataFr
         (GROWTH_REPORTS, growth, growth_rows),
     ):
         for name in names:
-            plans[name] = getattr(module, name)(rows)
+            builders[name] = partial(getattr(module, name), rows)
     campaigns, performance = wh.clean("campaigns"), wh.clean("campaign_performance")
-    plans["brand_retention_pct"] = executive.brand_retention_pct(campaigns)
-    plans["platform_impact"] = brand.platform_impact(value, wh.clean("influencers"))
-    plans["campaign_maturity_curve"] = campaign.campaign_maturity_curve(campaigns, performance)
-    plans["influencer_revenue_curve"] = brand.influencer_revenue_curve(campaigns, performance)
-    plans["campaign_kpi_rollup"] = corrections.campaign_kpi_rollup(executive_rows)
-    plans["campaign_basis_roi"] = corrections.campaign_basis_roi(executive_rows)
-    plans["revenue_month_over_month"] = corrections.revenue_month_over_month(campaign_rows)
-    plans["revenue_growth_by_year"] = corrections.revenue_growth_by_year(growth_rows)
-    plans["campaign_basis_cost_per_conversion"] = corrections.campaign_basis_cost_per_conversion(campaign_rows)
-    plans["avg_spend_per_active_month"] = corrections.avg_spend_per_active_month(growth_rows)
-    plans["campaign_payment_status"] = payments.campaign_payment_status(campaigns, wh.clean("payments"))
-    return plans
+    builders["brand_retention_pct"] = partial(executive.brand_retention_pct, campaigns)
+    builders["platform_impact"] = partial(brand.platform_impact, value, wh.clean("influencers"))
+    builders["campaign_maturity_curve"] = partial(campaign.campaign_maturity_curve, campaigns, performance)
+    builders["influencer_revenue_curve"] = partial(brand.influencer_revenue_curve, campaigns, performance)
+    builders["campaign_kpi_rollup"] = partial(corrections.campaign_kpi_rollup, executive_rows)
+    builders["campaign_basis_roi"] = partial(corrections.campaign_basis_roi, executive_rows)
+    builders["revenue_month_over_month"] = partial(corrections.revenue_month_over_month, campaign_rows)
+    builders["revenue_growth_by_year"] = partial(corrections.revenue_growth_by_year, growth_rows)
+    builders["campaign_basis_cost_per_conversion"] = partial(corrections.campaign_basis_cost_per_conversion, campaign_rows)
+    builders["avg_spend_per_active_month"] = partial(corrections.avg_spend_per_active_month, growth_rows)
+    builders["campaign_payment_status"] = partial(payments.campaign_payment_status, campaigns, wh.clean("payments"))
+    return builders
 
 
 def refresh_dashboards(spark: SparkSession, folder: str, out_dir: str, parallelism: int = 8) -> DataFrame:
     """Write every dashboard report under ``out_dir``; return (report_name, path) for each."""
     wh = Warehouse.for_folder(spark, folder)
-    plans = report_plans(wh, wh.executive_view(), wh.campaign_view())
+    builders = report_builders(wh, wh.executive_view(), wh.campaign_view())
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
-        name, df = item
-        return name, write_parquet(df, f"{out_dir.rstrip('/')}/{name}")
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
+        return name, write_parquet(build(), f"{out_dir.rstrip('/')}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = sorted(pool.map(write, plans.items()))
+        written = sorted(pool.map(write, builders.items()))
     return spark.createDataFrame(written, "report_name string, path string")
