@@ -10,6 +10,7 @@ re-reads the written table instead of recomputing the cleaning.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,9 +92,10 @@ class Warehouse:
     def clean_tables(self) -> dict[str, DataFrame]:
         return {name: self.clean(name) for name in RAW_TABLES}
 
-    def _materialised(self, label: str, plan: DataFrame) -> DataFrame:
+    def _materialised(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._lock:
             if label not in self._tables:
+                plan = build()
                 if self._materialize:
                     plan = self.spark.read.parquet(write_parquet(plan, scratch_path(self.spark, label)))
                 self._tables[label] = plan
@@ -107,7 +109,7 @@ class Warehouse:
         partition of a campaign that holds a large share of all records; it
         is also the static side of the streaming jobs.
         """
-        return self._materialised("budget-bounds", cleaning.campaign_budget_bounds(self.raw("campaigns")))
+        return self._materialised("budget-bounds", lambda: cleaning.campaign_budget_bounds(self.raw("campaigns")))
 
     def executive_view(self) -> DataFrame:
         """The executive analytics view (star join of the clean tables), written once and read back.
@@ -115,12 +117,15 @@ class Warehouse:
         About seventy reports read this view; writing it once replaces one
         star join per report with a columnar scan of the needed columns.
         """
-        plan = views.executive_analytics(
-            self.clean("campaign_performance"), self.clean("campaigns"), self.clean("brands"), self.clean("influencers")
+        return self._materialised(
+            "vw-executive",
+            lambda: views.executive_analytics(
+                self.clean("campaign_performance"), self.clean("campaigns"), self.clean("brands"), self.clean("influencers")
+            ),
         )
-        return self._materialised("vw-executive", plan)
 
     def campaign_view(self) -> DataFrame:
         """The campaign effectiveness view, written once and read back."""
-        plan = views.campaign_effectiveness(self.clean("campaign_performance"), self.clean("campaigns"))
-        return self._materialised("vw-campaign", plan)
+        return self._materialised(
+            "vw-campaign", lambda: views.campaign_effectiveness(self.clean("campaign_performance"), self.clean("campaigns"))
+        )
