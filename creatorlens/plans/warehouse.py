@@ -47,6 +47,9 @@ class Warehouse:
         """The warehouse over ``<folder>/<table>.parquet``, shared within one Spark application.
 
         Raw tables are opened on first use, so a job only needs the tables it reads.
+        Clean copies and views reflect the raw tables when they were first
+        written; after the raw tables change, use a new application or a new
+        ``Warehouse``.
         """
         key = (application_id(spark), folder.rstrip("/"))
         with _OPEN_LOCK:
