@@ -80,3 +80,28 @@ def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_maturity_curve_ends_at_in_range_revenue(spark, data_dir):
+    folder = str(data_dir / "odd")
+    campaigns = jobs.warehouse(spark, folder).clean("campaigns")
+    performance = jobs.warehouse(spark, folder).clean("campaign_performance")
+    curve = jobs.campaign_maturity_curve(spark, folder)
+    last = curve.groupBy("campaign_id").agg(F.max_by("cumulative_revenue", "day_date").alias("last"))
+    end = F.when(F.col("c.campaign_end_date") > F.col("c.campaign_start_date"), F.col("c.campaign_end_date")).otherwise(
+        F.col("c.campaign_start_date")
+    )
+    in_range = (
+        campaigns.alias("c")
+        .join(
+            performance.alias("p"),
+            (F.col("c.campaign_id") == F.col("p.campaign_id"))
+            & (F.col("p.date") >= F.col("c.campaign_start_date"))
+            & (F.col("p.date") <= end),
+            "left",
+        )
+        .groupBy(F.col("c.campaign_id").alias("campaign_id"))
+        .agg(F.coalesce(F.sum("p.revenue_generated"), F.lit(0)).cast("double").alias("expected"))
+    )
+    mismatches = last.join(in_range, "campaign_id").filter(F.abs(F.col("last") - F.col("expected")) > 1e-6)
+    assert mismatches.count() == 0
