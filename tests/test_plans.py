@@ -105,3 +105,27 @@ def test_maturity_curve_ends_at_in_range_revenue(spark, data_dir):
     )
     mismatches = last.join(in_range, "campaign_id").filter(F.abs(F.col("last") - F.col("expected")) > 1e-6)
     assert mismatches.count() == 0
+
+
+def test_influencer_curve_ends_at_in_span_revenue(spark, data_dir):
+    folder = str(data_dir / "odd")
+    campaigns = jobs.warehouse(spark, folder).clean("campaigns")
+    performance = jobs.warehouse(spark, folder).clean("campaign_performance")
+    curve = jobs.influencer_revenue_curve(spark, folder)
+    last = curve.groupBy("influencer_id").agg(F.max_by("cumulative_revenue", "day_date").alias("last"))
+    spans = campaigns.groupBy("influencer_id", "campaign_id").agg(
+        F.min("campaign_start_date").alias("s"), F.max("campaign_end_date").alias("e")
+    )
+    end = F.when(F.col("e") > F.col("s"), F.col("e")).otherwise(F.col("s"))
+    in_span = (
+        spans.join(
+            performance.select("campaign_id", "date", "revenue_generated"),
+            (spans["campaign_id"] == performance["campaign_id"]) & (F.col("date") >= F.col("s")) & (F.col("date") <= end),
+            "left",
+        )
+        .groupBy("influencer_id")
+        .agg(F.coalesce(F.sum("revenue_generated"), F.lit(0)).cast("double").alias("expected"))
+    )
+    joined = last.join(in_span, last["influencer_id"].eqNullSafe(in_span["influencer_id"]))
+    assert joined.count() == last.count()
+    assert joined.filter(F.abs(F.col("last") - F.col("expected")) > 1e-6).count() == 0
