@@ -1,5 +1,6 @@
 """Plan shape: filters reach the scan, no Python evaluation, no window over raw rows in one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.plans import jobs
@@ -129,3 +130,42 @@ def test_influencer_curve_ends_at_in_span_revenue(spark, data_dir):
     joined = last.join(in_span, last["influencer_id"].eqNullSafe(in_span["influencer_id"]))
     assert joined.count() == last.count()
     assert joined.filter(F.abs(F.col("last") - F.col("expected")) > 1e-6).count() == 0
+
+
+def _key(value, nulls_first=True, descending=False):
+    if value is None:
+        return (0 if nulls_first else 1, 0)
+    return (1 if nulls_first else 0, -value if descending else value)
+
+
+@pytest.mark.parametrize(
+    "name,column,nulls_first,descending",
+    [
+        ("daily_revenue_trend", "date", True, False),
+        ("revenue_period_growth", "date", True, False),
+        ("engagement_trend", "date", True, False),
+        ("revenue_vs_spend", "month", True, False),
+        ("optimization_scores", "optimization_score", False, True),
+        ("influencer_revenue_per_engagement", "revenue_per_engagement", False, True),
+        ("influencer_engagement_per_follower", "engagement_per_follower", False, True),
+        ("cost_vs_conversion_quality", "cost_per_conversion", True, False),
+        ("engagement_vs_reach", "total_reach", False, True),
+        ("top_campaigns", "total_revenue", False, True),
+        ("brand_leadership", "brand_leadership_score", False, True),
+    ],
+)
+def test_ordered_reports_come_back_in_order(spark, data_dir, name, column, nulls_first, descending):
+    rows = [r[column] for r in getattr(jobs, name)(spark, str(data_dir / "odd")).collect()]
+    if rows and not isinstance(next((v for v in rows if v is not None), 0), (int, float)):
+        present = [v for v in rows if v is not None]
+        assert present == sorted(present, reverse=descending)
+        assert rows[: len(rows) - len(present)] == [None] * (len(rows) - len(present)) or not nulls_first
+        return
+    keys = [_key(v, nulls_first, descending) for v in rows]
+    assert keys == sorted(keys)
+
+
+def test_curves_are_ordered_by_entity_then_day(spark, data_dir):
+    rows = [(r[0], r[1]) for r in jobs.campaign_maturity_curve(spark, str(data_dir / "odd")).collect()]
+    keys = [(a is not None, a or "", d is not None, d.toordinal() if d else 0) for a, d in rows]
+    assert keys == sorted(keys)
