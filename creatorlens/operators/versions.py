@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,19 @@ def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order_col:
     any order, gives the same table.
     """
     return latest_per_key(current.unionByName(incoming), key, order_col)
+
+
+def write_new_version(
+    spark: SparkSession, incoming: DataFrame, key: str, order_col: str, out_path: str, current_path: str | None = None
+) -> DataFrame:
+    """Upsert ``incoming`` into the stored table at ``current_path`` and write the result to ``out_path``.
+
+    Each version is a new folder, so readers of the previous version are never
+    disturbed and a failed write leaves the current version intact. With no
+    ``current_path`` the incoming rows start the table.
+    """
+    merged = latest_per_key(incoming, key, order_col)
+    if current_path is not None:
+        merged = upsert_latest(spark.read.parquet(current_path), incoming, key, order_col)
+    merged.write.parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
-from creatorlens.operators.versions import latest_per_key
+from creatorlens.operators.versions import write_new_version
 from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
@@ -79,9 +79,13 @@ def clean_payments(spark, folder):
 
 
 def performance_latest_version(spark, folder):
-    """Each performance_id at its most recently arrived version, parsed but not flagged."""
+    """Each performance_id at its most recently arrived version, parsed but not flagged.
+
+    The parsed feed is upserted into the current performance table, written as
+    a new version under the shared storage folder, and that version is returned.
+    """
     parsed = parse_performance(warehouse(spark, folder).raw("campaign_performance"))
-    return latest_per_key(parsed, "performance_id", "ingested_at")
+    return write_new_version(spark, parsed, "performance_id", "ingested_at", scratch_path(spark, "performance-current"))
 
 
 # RFM segmentation.

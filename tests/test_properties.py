@@ -36,6 +36,20 @@ def test_latest_version_is_idempotent_and_order_free(spark):
     assert {(r.performance_id, r.conversions) for r in merged.collect()} == expected
 
 
+def test_stored_versions_only_move_forward(spark, tmp_path):
+    from creatorlens.operators.versions import write_new_version
+
+    t0 = dt.datetime(2024, 1, 1)
+    schema = "performance_id string, conversions long, ingested_at timestamp"
+    first = spark.createDataFrame([("P1", 5, t0 + dt.timedelta(days=3)), ("P2", 1, t0)], schema)
+    stale = spark.createDataFrame([("P1", 1, t0), ("P2", 9, t0 + dt.timedelta(days=1))], schema)
+    v1 = str(tmp_path / "v1")
+    write_new_version(spark, first, "performance_id", "ingested_at", v1)
+    v2 = write_new_version(spark, stale, "performance_id", "ingested_at", str(tmp_path / "v2"), current_path=v1)
+    assert {(r.performance_id, r.conversions) for r in v2.collect()} == {("P1", 5), ("P2", 9)}
+    assert spark.read.parquet(v1).count() == 2
+
+
 def test_approximate_median_rank_is_within_one_percent(spark):
     rng = random.Random(7)
     rates = [f"{rng.uniform(0, 15):.2f}" for _ in range(3000)] + ["high", None, "4.5%"] * 10
