@@ -39,10 +39,17 @@ def storage_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor, so there
     the setting is required.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if root is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
