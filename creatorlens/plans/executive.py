@@ -27,7 +27,22 @@ SIGNAL_VOLATILE = "PROFITABLE BUT VOLATILE"
 SIGNAL_RISK = "HIGH RISK"
 
 
-def _revenue_and_investment(view: DataFrame) -> DataFrame:
+# How investment is counted: "values" sums the distinct budget values present (two campaigns with equal
+# budgets count once, as the dashboards define it); "campaign" counts each campaign's budget once.
+BUDGET_BASES = ("values", "campaign")
+
+
+def campaign_basis_investment(view: DataFrame) -> F.Column:
+    """Sum of budgets over the distinct (campaign_id, budget) pairs in ``view``, as a scalar subquery."""
+    pairs = view.filter(F.col(BUD).isNotNull()).select("campaign_id", BUD).distinct()
+    return pairs.agg(F.sum(BUD)).scalar()
+
+
+def _revenue_and_investment(view: DataFrame, budget_basis: str = "values") -> DataFrame:
+    if budget_basis not in BUDGET_BASES:
+        raise ValueError(f"budget_basis must be one of {BUDGET_BASES}")
+    if budget_basis == "campaign":
+        return view.agg(F.sum(REV).alias("r")).withColumn("b", campaign_basis_investment(view))
     return view.agg(F.sum(REV).alias("r"), F.sum_distinct(BUD).alias("b"))
 
 
@@ -39,12 +54,12 @@ def total_campaigns(view: DataFrame) -> DataFrame:
     return view.agg(F.count_distinct("campaign_id").alias("total_campaigns"))
 
 
-def total_investment(view: DataFrame) -> DataFrame:
-    return view.agg(F.sum_distinct(BUD).cast("double").alias("total_investment"))
+def total_investment(view: DataFrame, budget_basis: str = "values") -> DataFrame:
+    return _revenue_and_investment(view, budget_basis).select(F.col("b").cast("double").alias("total_investment"))
 
 
-def overall_roi_pct(view: DataFrame) -> DataFrame:
-    return _revenue_and_investment(view).select(
+def overall_roi_pct(view: DataFrame, budget_basis: str = "values") -> DataFrame:
+    return _revenue_and_investment(view, budget_basis).select(
         exact_pct(F.col("r") - F.col("b"), "b", 2, num_scale=2, den_scale=2).alias("overall_roi_pct")
     )
 
@@ -61,8 +76,8 @@ def brand_retention_pct(campaigns: DataFrame) -> DataFrame:
     return counts.select(exact_pct("repeat", "rows").alias("brand_retention_pct"))
 
 
-def revenue_efficiency_index(view: DataFrame) -> DataFrame:
-    return _revenue_and_investment(view).select(
+def revenue_efficiency_index(view: DataFrame, budget_basis: str = "values") -> DataFrame:
+    return _revenue_and_investment(view, budget_basis).select(
         exact_ratio("r", "b", 3, num_scale=2, den_scale=2).alias("revenue_efficiency_index")
     )
 

@@ -133,3 +133,13 @@ def test_empty_performance_gives_null_sums_zero_counts_and_last_labels(spark):
     assert _scalar(audience.conversion_quality_signal(aud)) == "CONVERSION QUALITY HEALTHY"
     assert _scalar(campaign.conversion_revenue_diagnostic_signal(_camp(wh))) == "PERFORMANCE STABLE WITH OPTIMIZATION POTENTIAL"
     assert _scalar(growth.executive_growth_risk_outlook(views.growth_strategy(aud))) == "STABLE GROWTH – DISCIPLINED EXECUTION ADVISED"
+
+
+def test_campaign_budget_basis_counts_equal_budgets_of_two_campaigns(wh):
+    from creatorlens.plans import corrections
+
+    view = _exec(wh)
+    assert _scalar(executive.total_investment(view, budget_basis="campaign")) == 200.0
+    assert _scalar(executive.overall_roi_pct(view, budget_basis="campaign")) == 20.0
+    assert _scalar(executive.revenue_efficiency_index(view, budget_basis="campaign")) == 1.2
+    assert corrections.campaign_basis_roi(view).first().overall_roi_pct == 20.0
