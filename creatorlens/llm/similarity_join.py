@@ -12,7 +12,10 @@ Then:
    leaves of an R-tree. The sum of coordinate minima bounds the overlap of
    two sets, and that of two leaves' corners bounds the overlap of any sets
    in them, so most pairs are dismissed without looking at an n-gram.
-3. Surviving pairs are checked on their n-gram sets.
+3. Surviving pairs are checked on their n-gram sets. Where many sets meet,
+   as in large families of near copies, the sets are sent there and checked on
+   the spot, and only links between sets not yet connected leave the task. Its
+   output grows with the number of sets, not of pairs.
 
 Links are then merged into connected components.
 """
@@ -31,7 +34,7 @@ from creatorlens.llm.links import connected_components
 
 DIMENSIONS = 64
 LEAF = 16
-# A meeting place of more sets than this is worked on in blocks, each with each.
+# A meeting place of more sets than this is worked on in blocks, each with each, and checked on the spot.
 BLOCK = 1024
 # Pairs compared at once within a task.
 CHUNK = 100_000
@@ -152,17 +155,47 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[
             yield order[a[real]], order[b[real]]
 
 
-def _candidates(percent: int):
-    """The task that turns sorted (key, block, other, side, doc_id, size, counts) rows into candidate pairs."""
+def similar(first: bytes, second: bytes, percent: int) -> bool:
+    """Whether two n-gram sets reach the threshold."""
+    a, b = np.frombuffer(first, dtype=np.uint64), np.frombuffer(second, dtype=np.uint64)
+    either = len(np.union1d(a, b))
+    return 100 * (len(a) + len(b) - either) >= percent * either
+
+
+def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list[int], percent: int) -> np.ndarray:
+    """Which of the pairs (i, j) are links between sets that no earlier link connects; ``leader`` keeps track."""
+    def lead(x: int) -> int:
+        while leader[x] != x:
+            leader[x] = x = leader[leader[x]]
+        return x
+
+    new = np.zeros(len(i), dtype=bool)
+    for at, (x, y) in enumerate(zip(i.tolist(), j.tolist())):
+        a, b = lead(x), lead(y)
+        if a != b and similar(sets[x], sets[y], percent):
+            leader[max(a, b)], new[at] = min(a, b), True
+    return new
+
+
+def _meetings(percent: int):
+    """The task that turns sorted rows of meeting places into pairs.
+
+    Rows hold (key, block, other, side, doc_id, size, counts) and give the
+    pairs that may link. With the n-gram sets as one more column they give
+    links.
+    """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def surviving(ids, points, sizes, side, a, b) -> pa.RecordBatch | None:
+    def surviving(ids, points, sizes, side, a, b, sets=None, leader=None) -> pa.RecordBatch | None:
         found = []
         for at in range(0, len(a), CHUNK):
             i, j = a[at : at + CHUNK], b[at : at + CHUNK]
             crossing = (side[i] < 0) | (side[i] != side[j])
             i, j = i[crossing], j[crossing]
             near = _may_link(points[i], points[j], sizes[i], sizes[j], percent)
+            if sets is not None:
+                i, j = i[near], j[near]
+                near = spanning_links(i, j, sets, leader, percent)
             low, high = np.minimum(ids[i[near]], ids[j[near]]), np.maximum(ids[i[near]], ids[j[near]])
             found.append(np.stack([low, high], axis=1)[low != high])
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
@@ -177,14 +210,16 @@ def _candidates(percent: int):
             new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
             starts = np.flatnonzero(new)
             lengths = np.diff(np.r_[starts, len(key)])
-            small = np.repeat(lengths <= LEAF, lengths)
-            rows = np.flatnonzero(small)
-            a, b = pairs_within(lengths[lengths <= LEAF])
+            sets = table.column(7).to_pylist() if table.num_columns > 7 else None
+            large = lengths > (LEAF if sets is None else 0)
+            rows = np.flatnonzero(np.repeat(~large, lengths))
+            a, b = pairs_within(lengths[~large])
             yield surviving(ids, points, sizes, side, rows[a], rows[b])
-            for start, length in zip(starts[lengths > LEAF], lengths[lengths > LEAF]):
+            for start, length in zip(starts[large], lengths[large]):
                 part = slice(start, start + length)
+                own = (None, None) if sets is None else (sets[part], list(range(length)))
                 for a, b in tree_pairs(points[part], sizes[part], percent):
-                    yield surviving(ids[part], points[part], sizes[part], side[part], a, b)
+                    yield surviving(ids[part], points[part], sizes[part], side[part], a, b, *own)
 
         def complete(table: pa.Table) -> int:
             """Rows before the last meeting place, which may go on in the next batch."""
@@ -206,44 +241,50 @@ def _candidates(percent: int):
     return task
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (doc_id, size, keys, counts) that the count points do not rule out."""
-    keys = sets.select(F.explode("keys").alias("key"), "doc_id")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = keys.join(shared, "key").join(sets.select("doc_id", "size", "counts"), "doc_id")
+def meeting_places(sets: DataFrame) -> DataFrame:
+    """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id, members).
+
+    Near copies have many keys in common. All keys whose smallest doc_id is
+    the same make up one place, so that two sets meet a few times at most.
+    """
+    keys = sets.select(F.explode("keys").alias("shared_key"), "doc_id")
+    shared = keys.groupBy("shared_key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("key")).where("n > 1").drop("n")
+    places = persisted(keys.join(shared, "shared_key").select("key", "doc_id").distinct())
+    return places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key")
+
+
+def meet(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from meeting places: links if ``sets`` has an ``ngrams`` column, else pairs that may link.
+
+    ``sets`` gives the doc_id, size and counts of the members.
+    """
+    about = [name for name in ("doc_id", "size", "counts", "ngrams") if name in sets.columns]
     # A large meeting place becomes a triangle of block pairs; side tells the two blocks of a pair apart.
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = members.withColumn("blocks", blocks).withColumn("own", own).select(
-        "key", "own", "doc_id", "size", "counts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
+    cells = members.withColumn("blocks", blocks).withColumn("own", own).join(sets.select(about), "doc_id").select(
+        "key", "own", *about, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
     )
     placed = cells.select(
         "key", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"),
-        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), "doc_id", "size", "counts",
+        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), *about,
     )
-    # Sets of a block meet each other in its cell with itself, and only there.
     sorted_cells = placed.repartition("key", "block", "other").sortWithinPartitions("key", "block", "other")
-    return sorted_cells.mapInArrow(_candidates(percent), "a long, b long").distinct()
+    return sorted_cells.mapInArrow(_meetings(percent), "a long, b long").distinct()
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """The pairs whose n-gram sets reach the threshold; sets are made again for the texts in question only."""
-    involved = persisted(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = map_rows(
-        docs.join(bounded(involved), "doc_id").select("doc_id", "text"),
-        lambda row: [(row[0], ngram_set(row[1], ngram).tobytes())], "doc_id long, ngrams binary",
-    )
-    sets = persisted(sets)
+def ngram_sets(docs: DataFrame, doc_ids: DataFrame, ngram: int) -> DataFrame:
+    """The n-gram sets of the listed documents, made again from their texts."""
+    listed = bounded(persisted(doc_ids.distinct()))
+    texts = docs.join(listed, "doc_id").select("doc_id", "text")
+    return persisted(map_rows(texts, lambda row: [(row[0], ngram_set(row[1], ngram).tobytes())], "doc_id long, ngrams binary"))
 
-    def check(row: tuple) -> list[tuple]:
-        a, b, first, second = row
-        first, second = np.frombuffer(first, dtype=np.uint64), np.frombuffer(second, dtype=np.uint64)
-        both = len(first) + len(second) - len(np.union1d(first, second))
-        return [(a, b)] if 100 * both >= percent * (len(first) + len(second) - both) else []
 
+def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose n-gram sets reach the threshold."""
     side = lambda name, column: sets.select(F.col("doc_id").alias(name), F.col("ngrams").alias(column))
     joined = pairs.join(side("a", "first"), "a").join(side("b", "second"), "b").select("a", "b", "first", "second")
-    return map_rows(joined, check, "a long, b long")
+    return map_rows(joined, lambda row: [row[:2]] if similar(*row[2:], percent) else [], "a long, b long")
 
 
 def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
@@ -268,8 +309,12 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     equal = sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     named = sets.select("doc_id", "size", "content").join(equal, "content", "left")
     first = sets.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = persisted(candidate_pairs(first, percent))
-    links = verified_links(pairs, texts, ngram, percent)
+    members = persisted(meeting_places(first))
+    crowded = members.where(F.col("members") > BLOCK)
+    pairs = persisted(meet(members.where(F.col("members") <= BLOCK), first, percent))
+    in_question = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowded.select("doc_id"))
+    ngrams = ngram_sets(texts, in_question, ngram)
+    links = verified_links(pairs, ngrams, percent).unionByName(meet(crowded, first.join(ngrams, "doc_id"), percent))
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return named.join(groups, "first_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")
