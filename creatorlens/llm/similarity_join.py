@@ -12,10 +12,9 @@ Then:
    leaves of an R-tree. The sum of coordinate minima bounds the overlap of
    two sets, and that of two leaves' corners bounds the overlap of any sets
    in them, so most pairs are dismissed without looking at an n-gram.
-3. Surviving pairs are checked on their n-gram sets. Where many sets meet,
-   as in large families of near copies, the sets are sent there and checked on
-   the spot, and only links between sets not yet connected leave the task. Its
-   output grows with the number of sets, not of pairs.
+3. The n-gram sets of those that are left are sent to where they meet and
+   checked there. Only links between sets not yet connected leave a task, so
+   its output grows with the number of sets, not of pairs.
 
 Links are then merged into connected components.
 """
@@ -34,7 +33,7 @@ from creatorlens.llm.links import connected_components
 
 DIMENSIONS = 64
 LEAF = 16
-# A meeting place of more sets than this is worked on in blocks, each with each, and checked on the spot.
+# A meeting place of more sets than this is worked on in blocks, each with each.
 BLOCK = 1024
 # Pairs compared at once within a task.
 CHUNK = 100_000
@@ -178,15 +177,15 @@ def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list
 
 
 def _meetings(percent: int):
-    """The task that turns sorted rows of meeting places into pairs.
+    """The task that turns sorted rows of meeting places into sets in question or links.
 
-    Rows hold (key, block, other, side, doc_id, size, counts) and give the
-    pairs that may link. With the n-gram sets as one more column they give
-    links.
+    Rows hold (key, block, other, side, doc_id, size, counts) and give (key,
+    doc_id) of every set that may link with another one there. With the n-gram
+    sets as one more column they give links.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def surviving(ids, points, sizes, side, a, b, sets=None, leader=None) -> pa.RecordBatch | None:
+    def surviving(keys, ids, points, sizes, side, a, b, sets=None, leader=None) -> pa.RecordBatch | None:
         found = []
         for at in range(0, len(a), CHUNK):
             i, j = a[at : at + CHUNK], b[at : at + CHUNK]
@@ -196,8 +195,10 @@ def _meetings(percent: int):
             if sets is not None:
                 i, j = i[near], j[near]
                 near = spanning_links(i, j, sets, leader, percent)
-            low, high = np.minimum(ids[i[near]], ids[j[near]]), np.maximum(ids[i[near]], ids[j[near]])
-            found.append(np.stack([low, high], axis=1)[low != high])
+                found.append(np.stack([ids[i[near]], ids[j[near]]], axis=1))
+            else:
+                left = np.unique(np.r_[i[near], j[near]])
+                found.append(np.stack([keys[left], ids[left]], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema) if len(pairs) else None
 
@@ -214,12 +215,12 @@ def _meetings(percent: int):
             large = lengths > (LEAF if sets is None else 0)
             rows = np.flatnonzero(np.repeat(~large, lengths))
             a, b = pairs_within(lengths[~large])
-            yield surviving(ids, points, sizes, side, rows[a], rows[b])
+            yield surviving(key, ids, points, sizes, side, rows[a], rows[b])
             for start, length in zip(starts[large], lengths[large]):
                 part = slice(start, start + length)
                 own = (None, None) if sets is None else (sets[part], list(range(length)))
                 for a, b in tree_pairs(points[part], sizes[part], percent):
-                    yield surviving(ids[part], points[part], sizes[part], side[part], a, b, *own)
+                    yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
 
         def complete(table: pa.Table) -> int:
             """Rows before the last meeting place, which may go on in the next batch."""
@@ -242,22 +243,25 @@ def _meetings(percent: int):
 
 
 def meeting_places(sets: DataFrame) -> DataFrame:
-    """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id, members).
+    """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id).
 
     Near copies have many keys in common. All keys whose smallest doc_id is
     the same make up one place, so that two sets meet a few times at most.
     """
     keys = sets.select(F.explode("keys").alias("shared_key"), "doc_id")
     shared = keys.groupBy("shared_key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("key")).where("n > 1").drop("n")
-    places = persisted(keys.join(shared, "shared_key").select("key", "doc_id").distinct())
-    return places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key")
+    return keys.join(shared, "shared_key").select("key", "doc_id").distinct()
 
 
-def meet(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) from meeting places: links if ``sets`` has an ``ngrams`` column, else pairs that may link.
+def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the sets that meet in ``places`` (key, doc_id).
 
-    ``sets`` gives the doc_id, size and counts of the members.
+    ``sets`` gives their doc_id, size and counts; the result then has (a, b)
+    for the key and doc_id of every set that may link with another. If it has
+    their ``ngrams`` too, the result has links between doc_ids.
     """
+    places = persisted(places)
+    members = places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key")
     about = [name for name in ("doc_id", "size", "counts", "ngrams") if name in sets.columns]
     # A large meeting place becomes a triangle of block pairs; side tells the two blocks of a pair apart.
     blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
@@ -280,13 +284,6 @@ def ngram_sets(docs: DataFrame, doc_ids: DataFrame, ngram: int) -> DataFrame:
     return persisted(map_rows(texts, lambda row: [(row[0], ngram_set(row[1], ngram).tobytes())], "doc_id long, ngrams binary"))
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose n-gram sets reach the threshold."""
-    side = lambda name, column: sets.select(F.col("doc_id").alias(name), F.col("ngrams").alias(column))
-    joined = pairs.join(side("a", "first"), "a").join(side("b", "second"), "b").select("a", "b", "first", "second")
-    return map_rows(joined, lambda row: [row[:2]] if similar(*row[2:], percent) else [], "a long, b long")
-
-
 def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs`` (doc_id, text), as the smallest doc_id that links lead to.
 
@@ -309,12 +306,9 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     equal = sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     named = sets.select("doc_id", "size", "content").join(equal, "content", "left")
     first = sets.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = persisted(meeting_places(first))
-    crowded = members.where(F.col("members") > BLOCK)
-    pairs = persisted(meet(members.where(F.col("members") <= BLOCK), first, percent))
-    in_question = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowded.select("doc_id"))
-    ngrams = ngram_sets(texts, in_question, ngram)
-    links = verified_links(pairs, ngrams, percent).unionByName(meet(crowded, first.join(ngrams, "doc_id"), percent))
+    near = persisted(meet(meeting_places(first), first, percent).select(F.col("a").alias("key"), F.col("b").alias("doc_id")))
+    ngrams = ngram_sets(texts, near.select("doc_id"), ngram)
+    links = meet(near, first.select("doc_id", "size", "counts").join(ngrams, "doc_id"), percent)
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return named.join(groups, "first_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")
