@@ -71,8 +71,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document, item and place: the first matching word in the
     document, how many words match in all, their share of the item, and
     whether the wording is the same down to the slots. Documents without a
-    leak, NULL texts, and items under ``WINDOW`` words give no rows. Rows that
-    repeat a doc_id are read as one document.
+    leak, NULL texts, and items under ``WINDOW`` words give no rows. Equal
+    rows are read as one document.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), words_of(F.col("text").cast("string")).alias("item_words"))
     template = items.withColumn("template", template_of(F.col("item_words")))
@@ -83,11 +83,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("item_id", "item_size", "place", "window")
         .distinct()
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = texts.select("doc_id", F.posexplode(let(template_of(words_of(F.col("text"))), windows)).alias("at", "window"))
+    # Different rows may share a doc_id, so matches are tied to the text as well.
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("string").alias("text")
+    )
+    runs = texts.select("row", F.posexplode(let(template_of(words_of(F.col("text"))), windows)).alias("at", "window"))
     found = (
         runs.join(bounded(item_windows), "window")
-        .groupBy("doc_id", "item_id", "item_size", (F.col("at") - F.col("place")).alias("offset"))
+        .groupBy("row", "item_id", "item_size", (F.col("at") - F.col("place")).alias("offset"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("at").alias("hits"))
         .where(F.col("hits") + (WINDOW - 1) >= F.least(F.lit(LEAST_WORDS), F.col("item_size")))
     )
@@ -95,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The slots are compared on the words themselves, read again for the matching documents.
     length = F.col("last") - F.col("first") + WINDOW
     aligned = (
-        texts.join(bounded(found), "doc_id")
+        texts.join(bounded(found), "row")
         .join(items, "item_id")
         .select(
             "doc_id", "item_id", "item_size", "first", "hits",
