@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from creatorlens.llm.common import bounded, map_rows, persisted
 from creatorlens.llm.links import connected_components
 
-DIMENSIONS = 64
+DIMENSIONS = 256
 LEAF = 16
 # A meeting place of more sets than this is worked on in blocks, each with each.
 BLOCK = 1024
@@ -207,7 +207,7 @@ def _meetings(percent: int):
 
         def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
             key, block, other, side, ids, sizes = (table.column(i).to_numpy() for i in range(6))
-            points = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype="<u4").reshape(-1, DIMENSIONS)
+            points = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype="<u2").reshape(-1, DIMENSIONS)
             new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
             starts = np.flatnonzero(new)
             lengths = np.diff(np.r_[starts, len(key)])
@@ -299,7 +299,9 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
         ngrams = ngram_set(row[1], ngram)
         if not len(ngrams):
             return [(row[0], 0, None, [], None)]
-        counts = group_counts(ngrams).astype("<u4").tobytes()
+        counts = group_counts(ngrams)
+        # Counts take 16 bits. The point of a text too long for them rules nothing out.
+        counts = (counts if counts.max() < 65535 else np.full(DIMENSIONS, 65535)).astype("<u2").tobytes()
         return [(row[0], len(ngrams), xxh3_128_digest(ngrams.tobytes()), meeting_keys(ngrams, percent).tolist(), counts)]
 
     sets = persisted(map_rows(texts, features, "doc_id long, size long, content binary, keys array<long>, counts binary"))
