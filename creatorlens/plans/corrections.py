@@ -21,9 +21,8 @@ BUD = "campaign_budget"
 
 # Relative accuracy knobs of the approximate aggregates.
 MEDIAN_ACCURACY = 10000
-DISTINCT_RSD = 0.01
-# Below this estimated count, a platform's distinct influencers are counted exactly.
-EXACT_DISTINCT_BELOW = 1000
+# Binary logarithm of the number of values that a distinct-count sketch holds.
+DISTINCT_SKETCH_SIZE = 14
 
 
 def revenue_month_over_month(view: DataFrame) -> DataFrame:
@@ -91,22 +90,14 @@ def approx_engagement_median(raw_influencers: DataFrame, accuracy: int = MEDIAN_
     return raw_influencers.agg(F.percentile_approx(rate, 0.5, accuracy).cast("double").alias("median_engagement_rate"))
 
 
-def approx_platform_influencer_counts(view: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct influencers per platform by HyperLogLog++, counted exactly where the estimate is small.
+def approx_platform_influencer_counts(view: DataFrame, sketch_size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
+    """Distinct influencers per platform by theta sketches, in one pass.
 
-    The exact pass only reads rows of platforms whose estimate is under
-    ``EXACT_DISTINCT_BELOW``, so large platforms keep the sketch's cost.
+    A sketch is exact until it is full and off by about 1% beyond that.
     """
-    estimates = view.groupBy("platform").agg(F.approx_count_distinct("influencer_id", rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < EXACT_DISTINCT_BELOW).select(F.col("platform").alias("small_platform"))
-    exact = (
-        view.join(small, view["platform"].eqNullSafe(small["small_platform"]), "left_semi")
-        .groupBy("platform")
-        .agg(F.count_distinct("influencer_id").alias("exact"))
-        .withColumnRenamed("platform", "exact_platform")
-    )
-    joined = estimates.join(exact, estimates["platform"].eqNullSafe(exact["exact_platform"]), "left")
-    return joined.select("platform", F.coalesce("exact", "estimate").cast("bigint").alias("influencer_count"))
+    sketch = F.theta_sketch_agg("influencer_id", sketch_size)
+    # A platform whose records all lack an influencer has none.
+    return view.groupBy("platform").agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("influencer_count"))
 
 
 def campaign_basis_cost_per_conversion(view: DataFrame) -> DataFrame:

@@ -46,12 +46,20 @@ AVG_SPEND_PER_ACTIVE_MONTH = with_views(
     "AS avg_spend_per_active_month FROM v_growth"
 )
 CAMPAIGN_PAYMENT_STATUS = with_views(
-    ", p AS (SELECT campaign_id, count(*) AS n, sum(CASE WHEN payment_status = 'Paid' THEN amount_paid ELSE 0 END) AS paid, "
-    "sum(CASE WHEN payment_status = 'Pending' THEN amount_paid ELSE 0 END) AS pending FROM c_payments "
-    "WHERE campaign_id IS NOT NULL GROUP BY campaign_id), "
+    ", p AS (SELECT campaign_id, count(*) AS n, "
+    "sum(amount_paid) FILTER (payment_status = 'Paid') AS paid, "
+    "sum(amount_paid) FILTER (payment_status = 'Pending') AS pending, "
+    "sum(amount_paid) FILTER (payment_status = 'Partly paid') AS partly, "
+    "sum(amount_paid) FILTER (payment_status = 'Refunded') AS refunded, "
+    "sum(amount_paid) FILTER (payment_status = 'Failed') AS failed, "
+    "sum(amount_paid) AS total FROM c_payments WHERE campaign_id IS NOT NULL GROUP BY campaign_id), "
     "c AS (SELECT DISTINCT campaign_id, campaign_budget FROM c_campaigns WHERE campaign_id IS NOT NULL) "
     "SELECT c.campaign_id, c.campaign_budget, CAST(COALESCE(p.n, 0) AS BIGINT) AS payments, "
     "CAST(COALESCE(p.paid, 0) AS DOUBLE) AS amount_paid, CAST(COALESCE(p.pending, 0) AS DOUBLE) AS amount_pending, "
+    "CAST(COALESCE(p.partly, 0) AS DOUBLE) AS amount_partly_paid, "
+    "CAST(COALESCE(p.refunded, 0) AS DOUBLE) AS amount_refunded, CAST(COALESCE(p.failed, 0) AS DOUBLE) AS amount_failed, "
+    "CAST(COALESCE(total, 0) - COALESCE(paid, 0) - COALESCE(pending, 0) - COALESCE(partly, 0) - COALESCE(refunded, 0) "
+    "- COALESCE(failed, 0) AS DOUBLE) AS amount_other, "
     f"{xpct('COALESCE(p.paid, 0)', 'c.campaign_budget', 2, 2, 2)} AS paid_pct_of_budget "
     "FROM c LEFT JOIN p ON c.campaign_id = p.campaign_id"
 )
