@@ -9,7 +9,9 @@ de-duplication, exactly as the rules say.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions import (
@@ -31,8 +33,6 @@ INFLUENCER_MISSING_CITY = "Unknown"
 DEFAULT_PAYMENT_STATUS = "Pending"
 # Days added to a campaign start when its end date is missing.
 DEFAULT_CAMPAIGN_DAYS = 7
-# Fixed-point scale used to take an exact median of engagement rates.
-_MEDIAN_SCALE = 10
 
 
 def _in_clean_order(df: DataFrame, table: str) -> DataFrame:
@@ -61,16 +61,31 @@ def parsed_engagement_rate(raw_influencers: DataFrame) -> Column:
     return parse_number(blank_to_null(raw_influencers["engagement_rate"]))
 
 
-def engagement_median(raw_influencers: DataFrame) -> Column:
-    """Exact median of the parsed engagement rates over all raw rows, as a scalar subquery.
+def middle_rates(raw_influencers: DataFrame) -> DataFrame:
+    """The two middle engagement rates over all raw rows, as ``lower`` and ``upper``; NULL when no rate parses.
 
-    The median is taken on fixed-point integers so that the midpoint of two
-    rates is exact; Spark's exact percentile keeps one counter per distinct
-    value, which the bounded domain of rates keeps small.
+    Rows are counted per distinct rate first, and the middle is where the
+    running count passes half of them. No rate is rounded or left out.
     """
-    scaled = (parsed_engagement_rate(raw_influencers) * F.lit(10**_MEDIAN_SCALE)).try_cast("bigint")
-    median_scaled = raw_influencers.agg(F.median(scaled).alias("m")).scalar()
-    return median_scaled.cast("decimal(38,1)") / F.lit(10**_MEDIAN_SCALE).cast("decimal(38,0)")
+    rates = raw_influencers.select(parsed_engagement_rate(raw_influencers).alias("rate")).filter("rate IS NOT NULL")
+    counts = rates.groupBy("rate").agg(F.count(F.lit(1)).alias("n"))
+    running = counts.select(
+        "rate",
+        (F.lit(2) * F.sum("n").over(Window.orderBy("rate"))).alias("twice"),
+        F.sum("n").over(Window.partitionBy()).alias("all"),
+    )
+    return running.agg(
+        F.min(F.when(F.col("twice") >= F.col("all"), F.col("rate"))).alias("lower"),
+        F.min(F.when(F.col("twice") > F.col("all"), F.col("rate"))).alias("upper"),
+    )
+
+
+def engagement_median(raw_influencers: DataFrame) -> Column:
+    """Exact median of the parsed engagement rates over all raw rows, as a scalar subquery."""
+    # Rates have ten decimals, so the midpoint of two has eleven; these types hold it unrounded.
+    lower, upper = (F.col(name).try_cast("decimal(35,11)") for name in ("lower", "upper"))
+    middle = (lower + upper) * F.lit(Decimal("0.5"))
+    return middle_rates(raw_influencers).select(middle.alias("m")).scalar()
 
 
 def clean_influencers(raw: DataFrame) -> DataFrame:

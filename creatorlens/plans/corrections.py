@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions import exact_pct, exact_ratio
-from creatorlens.operators.cleaning import parsed_engagement_rate
+from creatorlens.operators.cleaning import middle_rates
 from creatorlens.operators.timeseries import change_from_previous
 from creatorlens.plans.growth import month_label
 from creatorlens.plans.views import engagement
@@ -19,8 +19,6 @@ from creatorlens.plans.views import engagement
 REV = "revenue_generated"
 BUD = "campaign_budget"
 
-# Relative accuracy knobs of the approximate aggregates.
-MEDIAN_ACCURACY = 10000
 # Binary logarithm of the number of values that a distinct-count sketch holds.
 DISTINCT_SKETCH_SIZE = 14
 
@@ -84,10 +82,9 @@ def campaign_kpi_rollup(view: DataFrame) -> DataFrame:
     )
 
 
-def approx_engagement_median(raw_influencers: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Approximate median of the parsed engagement rates (rank error about n / accuracy)."""
-    rate = parsed_engagement_rate(raw_influencers).cast("double")
-    return raw_influencers.agg(F.percentile_approx(rate, 0.5, accuracy).cast("double").alias("median_engagement_rate"))
+def approx_engagement_median(raw_influencers: DataFrame) -> DataFrame:
+    """The lower middle one of the parsed engagement rates, whatever the order of the rows."""
+    return middle_rates(raw_influencers).select(F.col("lower").cast("double").alias("median_engagement_rate"))
 
 
 def approx_platform_influencer_counts(view: DataFrame, sketch_size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
