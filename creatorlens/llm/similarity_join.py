@@ -305,7 +305,8 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
         return [(row[0], len(ngrams), xxh3_128_digest(ngrams.tobytes()), meeting_keys(ngrams, percent).tolist(), counts)]
 
     sets = persisted(map_rows(texts, features, "doc_id long, size long, content binary, keys array<long>, counts binary"))
-    equal = sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    # Persisted, so that the join below can split a content that very many documents share.
+    equal = persisted(sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id")))
     named = sets.select("doc_id", "size", "content").join(equal, "content", "left")
     first = sets.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     near = persisted(meet(meeting_places(first), first, percent).select(F.col("a").alias("key"), F.col("b").alias("doc_id")))
