@@ -161,6 +161,24 @@ def similar(first: bytes, second: bytes, percent: int) -> bool:
     return 100 * (len(a) + len(b) - either) >= percent * either
 
 
+def hash_marks(ngrams: bytes) -> np.ndarray:
+    """A table with a mark at the low bits of every n-gram of a set, some 16 to 32 places for each."""
+    values = np.frombuffer(ngrams, dtype=np.uint64)
+    marks = np.zeros(1 << (16 * len(values)).bit_length(), dtype=bool)
+    marks[values & np.uint64(len(marks) - 1)] = True
+    return marks
+
+
+def may_be_similar(marks: np.ndarray, first: bytes, second: bytes, percent: int) -> bool:
+    """Whether a set can reach the threshold with the one that ``marks`` are of.
+
+    Every shared n-gram meets a mark, so the marks met are no fewer than the
+    overlap. This spares most pairs the sorting that the exact answer takes.
+    """
+    met = np.count_nonzero(marks[np.frombuffer(second, dtype=np.uint64) & np.uint64(len(marks) - 1)])
+    return (100 + percent) * met >= percent * (len(first) + len(second)) // 8
+
+
 def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list[int], percent: int) -> np.ndarray:
     """Which of the pairs (i, j) are links between sets that no earlier link connects; ``leader`` keeps track."""
     def lead(x: int) -> int:
@@ -169,9 +187,15 @@ def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list
         return x
 
     new = np.zeros(len(i), dtype=bool)
-    for at, (x, y) in enumerate(zip(i.tolist(), j.tolist())):
+    order = np.argsort(i, kind="stable")
+    marked = None
+    for at, x, y in zip(order.tolist(), i[order].tolist(), j[order].tolist()):
         a, b = lead(x), lead(y)
-        if a != b and similar(sets[x], sets[y], percent):
+        if a == b:
+            continue
+        if x != marked:
+            marked, marks = x, hash_marks(sets[x])
+        if may_be_similar(marks, sets[x], sets[y], percent) and similar(sets[x], sets[y], percent):
             leader[max(a, b)], new[at] = min(a, b), True
     return new
 
