@@ -141,7 +141,8 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[
     corner = np.maximum.reduceat(points[order], starts)
     least = np.minimum.reduceat(sizes[order], starts)
     left, right = pairs_within(np.array([len(starts)]))
-    left, right = np.r_[left, np.arange(len(starts))], np.r_[right, np.arange(len(starts))]
+    # Each leaf with itself comes first: near sets are close in this order.
+    left, right = np.r_[np.arange(len(starts)), left], np.r_[np.arange(len(starts)), right]
     for at in range(0, len(left), CHUNK // LEAF):
         i, j = left[at : at + CHUNK // LEAF], right[at : at + CHUNK // LEAF]
         near = _may_link(corner[i], corner[j], least[i], least[j], percent)
@@ -179,18 +180,20 @@ def may_be_similar(marks: np.ndarray, first: bytes, second: bytes, percent: int)
     return (100 + percent) * met >= percent * (len(first) + len(second)) // 8
 
 
+def lead(leader: list[int], x: int) -> int:
+    """The set that stands for all those connected with ``x``."""
+    while leader[x] != x:
+        leader[x] = x = leader[leader[x]]
+    return x
+
+
 def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list[int], percent: int) -> np.ndarray:
     """Which of the pairs (i, j) are links between sets that no earlier link connects; ``leader`` keeps track."""
-    def lead(x: int) -> int:
-        while leader[x] != x:
-            leader[x] = x = leader[leader[x]]
-        return x
-
     new = np.zeros(len(i), dtype=bool)
     order = np.argsort(i, kind="stable")
     marked = None
     for at, x, y in zip(order.tolist(), i[order].tolist(), j[order].tolist()):
-        a, b = lead(x), lead(y)
+        a, b = lead(leader, x), lead(leader, y)
         if a == b:
             continue
         if x != marked:
@@ -209,12 +212,18 @@ def _meetings(percent: int):
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def surviving(keys, ids, points, sizes, side, a, b, sets=None, leader=None) -> pa.RecordBatch | None:
+    def surviving(keys, ids, points, sizes, side, a, b, sets=None, leader=None, in_question=None) -> pa.RecordBatch | None:
         found = []
         for at in range(0, len(a), CHUNK):
             i, j = a[at : at + CHUNK], b[at : at + CHUNK]
-            crossing = (side[i] < 0) | (side[i] != side[j])
-            i, j = i[crossing], j[crossing]
+            wanted = (side[i] < 0) | (side[i] != side[j])
+            # Pairs that could tell nothing new go before their bounds are computed.
+            if in_question is not None:
+                wanted &= ~(in_question[i] & in_question[j])
+            elif leader is not None:
+                group = np.array([lead(leader, x) for x in range(len(leader))])
+                wanted &= group[i] != group[j]
+            i, j = i[wanted], j[wanted]
             near = _may_link(points[i], points[j], sizes[i], sizes[j], percent)
             if sets is not None:
                 i, j = i[near], j[near]
@@ -222,6 +231,8 @@ def _meetings(percent: int):
                 found.append(np.stack([ids[i[near]], ids[j[near]]], axis=1))
             else:
                 left = np.unique(np.r_[i[near], j[near]])
+                if in_question is not None:
+                    in_question[left] = True
                 found.append(np.stack([keys[left], ids[left]], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema) if len(pairs) else None
@@ -242,7 +253,7 @@ def _meetings(percent: int):
             yield surviving(key, ids, points, sizes, side, rows[a], rows[b])
             for start, length in zip(starts[large], lengths[large]):
                 part = slice(start, start + length)
-                own = (None, None) if sets is None else (sets[part], list(range(length)))
+                own = (None, None, np.zeros(length, dtype=bool)) if sets is None else (sets[part], list(range(length)))
                 for a, b in tree_pairs(points[part], sizes[part], percent):
                     yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
 
