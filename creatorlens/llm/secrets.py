@@ -101,7 +101,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     # Different rows may share a doc_id, so findings are tied to the text as well.
     text = F.col("text").cast("string")
-    found = map_rows(docs.select(F.col("doc_id").cast("long"), row_key(), text), scan, FOUND_SCHEMA)
+    # Written once, since the findings are read twice and texts are costly to scan.
+    found = persisted(map_rows(docs.select(F.col("doc_id").cast("long"), row_key(), text), scan, FOUND_SCHEMA))
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("kinds").alias("kind"), F.col("ends").alias("end"))
     found = found.select("row_key", "doc_id", spans.alias("spans"))
     # Parts can only link in texts that have a weak one.
