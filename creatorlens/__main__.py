@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the available jobs")
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=job_names())
-    run.add_argument("--input", required=True, help="folder holding <table>.parquet for the five raw tables")
+    run.add_argument("--input", required=True, help="folder holding <table>.parquet or <table>.csv for the five raw tables")
+    run.add_argument("--input-format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--output", required=True, help="new folder for the result")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     args = parser.parse_args(argv)
@@ -44,9 +45,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from creatorlens.session import build_session
-    from creatorlens.sources import export_csv, write_parquet
+    from creatorlens.sources import INPUT_FORMAT, export_csv, write_parquet
 
     spark = build_session(app_name=f"creatorlens-{args.job}")
+    spark.conf.set(INPUT_FORMAT, args.input_format)
     result = getattr(jobs, args.job)(spark, args.input)
     if args.format == "csv":
         export_csv(result, args.output)

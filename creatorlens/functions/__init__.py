@@ -3,6 +3,7 @@
 from creatorlens.functions.parsing import (
     MISSING_MARKERS,
     blank_to_null,
+    does_not_fit,
     parse_count,
     parse_date,
     parse_money,
@@ -15,6 +16,7 @@ __all__ = [
     "MISSING_MARKERS",
     "blank_to_null",
     "capitalize",
+    "does_not_fit",
     "exact_pct",
     "exact_ratio",
     "parse_count",

@@ -58,3 +58,9 @@ def parse_money(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
     value = parse_number(c)
     target = f"decimal({precision},{scale})"
     return F.coalesce(F.round(value, scale).try_cast(target), F.lit(0).cast(target))
+
+
+def does_not_fit(c: str | Column, scale: int, target: str) -> Column:
+    """Whether a text is a numeral that a ``target`` column, rounded to ``scale`` places, can't hold."""
+    c = _col(c)
+    return F.coalesce(c.rlike(NUMERAL_PATTERN) & F.round(parse_number(c), scale).try_cast(target).isNull(), F.lit(False))

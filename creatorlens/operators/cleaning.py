@@ -137,7 +137,7 @@ def parse_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -
     )
 
 
-def clean_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -> DataFrame:
+def clean_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS, counts: DataFrame | None = None) -> DataFrame:
     """Parse dates, default missing ends, derive duration and the repeat-brand flag, drop exact copies.
 
     Brand rows are counted over every input row, then copies are removed, and
@@ -145,10 +145,12 @@ def clean_campaigns(raw: DataFrame, default_days: int = DEFAULT_CAMPAIGN_DAYS) -
     the parsed row, so removing copies first gives the same table, and the
     de-duplication shuffle (hashed on the whole row) never inherits the
     brand_id partitioning of the join, where one brand can own a large share
-    of all campaigns.
+    of all campaigns. ``counts`` is ``brand_campaign_counts`` of the parsed
+    rows; pass a written copy so that adaptive execution can split such a brand.
     """
     parsed = parse_campaigns(raw, default_days)
-    counts = brand_campaign_counts(parsed)
+    if counts is None:
+        counts = brand_campaign_counts(parsed)
     days = F.datediff("campaign_end_date", "campaign_start_date")
     out = (
         parsed.dropDuplicates()

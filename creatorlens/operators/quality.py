@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions import blank_to_null
-from creatorlens.schemas import DECLARED_LENGTHS, FOREIGN_KEYS, PRIMARY_KEYS
+from creatorlens.functions import blank_to_null, does_not_fit
+from creatorlens.schemas import DECLARED_LENGTHS, FOREIGN_KEYS, PERFORMANCE_METRICS, PRIMARY_KEYS
 
 # Columns whose absence makes a row useless to the reports.
 CRITICAL_COLUMNS = {
@@ -29,6 +29,13 @@ CRITICAL_COLUMNS = {
     "vw_executive_analytics": ("campaign_id", "revenue_generated"),
 }
 
+# Numbers that arrive as text, with the places and type of their clean columns.
+PARSED_NUMBERS = {
+    "influencers": {"engagement_rate": (2, "decimal(5,2)")},
+    "campaign_performance": {name: (0, "bigint") for name in PERFORMANCE_METRICS} | {"revenue_generated": (2, "decimal(12,2)")},
+    "payments": {"amount_paid": (2, "decimal(12,2)")},
+}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -146,3 +153,20 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(frames).select("table_name", "constraint_name", F.col("violations").cast("bigint"))
+
+
+def oversized_numbers(raw: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_id, column_name, value) for every raw number too large for its clean column.
+
+    Cleaning gives such a value the column's default, so this is where it
+    shows. Each table is read once, without a shuffle.
+    """
+    frames = []
+    for name, columns in PARSED_NUMBERS.items():
+        found = [
+            F.when(does_not_fit(c, *target), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+            for c, target in columns.items()
+        ]
+        rows = raw[name].select(F.col(PRIMARY_KEYS[name]).alias("row_id"), F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+        frames.append(rows.select(F.lit(name).alias("table_name"), "row_id", "column_name", "value"))
+    return _union(frames)

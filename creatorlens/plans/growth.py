@@ -73,12 +73,13 @@ def cumulative_ytd(view: DataFrame) -> DataFrame:
     over the records themselves.
     """
     latest = view.agg(F.max(F.year("date"))).scalar()
-    year_rows = view.filter(F.year("date") == latest).select("date", "revenue")
+    # The hash deals the records of one day out over the tasks of the final sort.
+    year_rows = view.filter(F.year("date") == latest).select("date", "revenue", F.xxhash64(*view.columns).alias("spread"))
     daily = year_rows.groupBy("date").agg(F.sum("revenue").alias("daily"))
     running = daily.select(
         "date", F.sum("daily").over(Window.orderBy("date")).cast("double").alias("cumulative_ytd_revenue")
     )
-    return year_rows.select("date").join(F.broadcast(running), "date").orderBy("date")
+    return year_rows.select("date", "spread").join(F.broadcast(running), "date").orderBy("date", "spread").drop("spread")
 
 
 def conversion_funnel(view: DataFrame) -> DataFrame:

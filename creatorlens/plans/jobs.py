@@ -223,6 +223,10 @@ def constraint_audit(spark, folder):
     return quality.constraint_audit(warehouse(spark, folder).clean_tables())
 
 
+def oversized_numbers(spark, folder):
+    return quality.oversized_numbers({name: warehouse(spark, folder).raw(name) for name in quality.PARSED_NUMBERS})
+
+
 # Views.
 
 def vw_executive_analytics(spark, folder):

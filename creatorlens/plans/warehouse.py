@@ -18,9 +18,9 @@ from creatorlens.operators import cleaning
 from creatorlens.plans import views
 from creatorlens.schemas import RAW_TABLES
 from creatorlens.session import application_id, scratch_path
-from creatorlens.sources import read_raw_parquet, write_parquet
+from creatorlens.sources import folder_version, read_raw, write_parquet
 
-_OPEN: dict[tuple[str, str], Warehouse] = {}
+_OPEN: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
 _OPEN_LOCK = threading.Lock()
 
 
@@ -47,22 +47,22 @@ class Warehouse:
         """The warehouse over ``<folder>/<table>.parquet``, shared within one Spark application.
 
         Raw tables are opened on first use, so a job only needs the tables it reads.
-        Clean copies and views reflect the raw tables when they were first
-        written; after the raw tables change, use a new application or a new
-        ``Warehouse``.
+        When a raw file has changed since the last call, the clean copies and
+        views start anew.
         """
+        version = folder_version(spark, folder)
         key = (application_id(spark), folder.rstrip("/"))
         with _OPEN_LOCK:
-            if key not in _OPEN:
-                _OPEN[key] = cls(spark, folder=folder.rstrip("/"))
-            return _OPEN[key]
+            if key not in _OPEN or _OPEN[key][0] != version:
+                _OPEN[key] = version, cls(spark, folder=folder.rstrip("/"))
+            return _OPEN[key][1]
 
     def raw(self, table: str) -> DataFrame:
         with self._lock:
             if table not in self._raw:
                 if self._folder is None or table not in RAW_TABLES:
                     raise KeyError(table)
-                self._raw[table] = read_raw_parquet(self.spark, self._folder, table)
+                self._raw[table] = read_raw(self.spark, self._folder, table)
             return self._raw[table]
 
     def cleaning_plan(self, table: str) -> DataFrame:
@@ -72,7 +72,9 @@ class Warehouse:
         if table == "influencers":
             return cleaning.clean_influencers(self.raw("influencers"))
         if table == "campaigns":
-            return cleaning.clean_campaigns(self.raw("campaigns"))
+            parsed = cleaning.parse_campaigns(self.raw("campaigns"))
+            counts = self._materialised("brand-campaigns", lambda: cleaning.brand_campaign_counts(parsed))
+            return cleaning.clean_campaigns(self.raw("campaigns"), counts=counts)
         if table == "campaign_performance":
             return cleaning.clean_performance(
                 self.raw("campaign_performance"), self.raw("campaigns"), bounds=self.budget_bounds()
