@@ -96,3 +96,19 @@ def _constraints() -> list[str]:
 
 
 CONSTRAINT_AUDIT = with_views(" UNION ALL ".join(_constraints()))
+
+# The least absolute value that no longer fits, by table, id and column.
+_TOO_LARGE = [
+    ("influencers", "influencer_id", "engagement_rate", "999.995"),
+    *[("campaign_performance", "performance_id", c, "9.223372036854775e18")
+      for c in ("impressions", "clicks", "likes", "comments", "shares", "conversions")],
+    ("campaign_performance", "performance_id", "revenue_generated", "9999999999.995"),
+    ("payments", "payment_id", "amount_paid", "9999999999.995"),
+]
+
+OVERSIZED_NUMBERS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS value FROM {table} "
+    f"WHERE regexp_full_match({column}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    f"AND abs(TRY_CAST({column} AS DOUBLE)) >= {least}"
+    for table, key, column, least in _TOO_LARGE
+)
