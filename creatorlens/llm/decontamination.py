@@ -1,15 +1,20 @@
 """Benchmark questions in training texts, re-parameterised ones included.
 
 Texts and benchmark items are reduced to templates: numbers, capitalised
-names and units become typed placeholders. Runs of template words are hashed
-and joined, and hits on the same offset between text and item are counted
-together. A match stands when its slots agree: wherever the item repeats a
-number, name or unit, the text has to repeat what it put in its place. Only
-Spark SQL functions are used.
+names and units become typed placeholders, and case is folded in all other
+words. A second template keeps names as words, so that copies in capitals or
+small letters are found too. Runs of template words are hashed and joined, and
+hits on the same offset between text and item are counted together. A match
+stands when its slots agree: wherever the item repeats a number, name or unit,
+the text has to repeat what it put in its place. Only Spark SQL functions are
+used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), NOT_WORD), "")
 
 
+def folded(word: Column) -> Column:
+    """A word without its case: in capitals, which alone make "ß" and "SS" the same."""
+    return F.upper(word)
+
+
 def placeholder(word: Column) -> Column:
     """The typed placeholder of a number, name or unit; NULL for other words."""
     return (
@@ -43,24 +53,44 @@ def placeholder(word: Column) -> Column:
     )
 
 
-def template_of(words: Column) -> Column:
-    """Words with every slot replaced by its placeholder."""
-    return F.transform(words, lambda word: F.coalesce(placeholder(word), word))
+def measure(word: Column) -> Column:
+    """The typed placeholder of a folded number or unit; NULL for other words."""
+    return F.when((word >= "0") & (word < ":"), F.lit("<number>")).when(word.isin(*map(str.upper, UNITS)), F.lit("<unit>"))
+
+
+def named_template(words: Column) -> Column:
+    """Words without case, every number, name and unit replaced by its placeholder."""
+    return F.transform(words, lambda word: F.coalesce(placeholder(word), folded(word)))
+
+
+def folded_template(words: Column) -> Column:
+    """Words without case, numbers and units replaced by their placeholders; names stay words."""
+    return F.transform(F.transform(words, folded), lambda word: F.coalesce(measure(word), word))
+
+
+TEMPLATES = (named_template, folded_template)
 
 
 def windows(template: Column) -> Column:
-    """The hash of every run of ``WINDOW`` template words, in order."""
-    starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
+    """The hash of the run of ``WINDOW`` template words from every word on; the last ones are shorter."""
+    codes = F.transform(template, lambda word: F.xxhash64(word))
+    return let(codes, lambda codes: F.transform(codes, lambda _, i: F.xxhash64(F.slice(codes, i + 1, WINDOW))))
+
+
+def _same_slot(pair: Column) -> Column:
+    """Whether item and text have a slot of the same kind in a place, whatever their case."""
+    return F.coalesce(placeholder(pair.item) == placeholder(pair.text), F.lit(False)) | F.coalesce(
+        measure(folded(pair.item)) == measure(folded(pair.text)), F.lit(False)
+    )
 
 
 def _slots_agree(pairs: Column) -> Column:
     """Whether slot values of item and text stand for each other one to one.
 
     ``pairs`` holds the aligned words. Only places where both have a slot of
-    the same kind are compared.
+    the same kind are compared, without case.
     """
-    slots = F.array_distinct(F.filter(pairs, lambda p: placeholder(p.item) == placeholder(p.text)))
+    slots = F.array_distinct(F.transform(F.filter(pairs, _same_slot), lambda p: F.struct(folded(p.item).alias("item"), folded(p.text).alias("text"))))
     one_way = lambda side: F.size(F.array_distinct(F.transform(slots, lambda p: p[side])))
     return (F.size(slots) == one_way("item")) & (F.size(slots) == one_way("text"))
 
@@ -70,26 +100,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document, item and place: the first matching word in the
     document, how many words match in all, their share of the item, and
-    whether the wording is the same down to the slots. Documents without a
-    leak, NULL texts, and items under ``WINDOW`` words give no rows. Equal
-    rows are read as one document.
+    whether the wording is the same down to the slots, case aside. Documents
+    without a leak, NULL texts, and items under ``WINDOW`` words give no rows.
+    Equal rows are read as one document.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), words_of(F.col("text").cast("string")).alias("item_words"))
-    template = items.withColumn("template", template_of(F.col("item_words")))
-    literal = lambda i: F.size(F.filter(F.slice("template", i + 1, WINDOW), lambda w: ~w.startswith("<")))
-    item_windows = persisted(
-        template.select("item_id", "template", F.size("item_words").alias("item_size"), F.posexplode(windows(F.col("template"))).alias("place", "window"))
-        .where(literal(F.col("place")) >= LEAST_LITERAL)
-        .select("item_id", "item_size", "place", "window")
-        .distinct()
-    )
+    size = F.size("item_words")
+
+    def informative(template: Callable[[Column], Column]) -> DataFrame:
+        """The whole windows of the items that have enough words of their own."""
+        literal = F.size(F.filter(F.slice("template", F.col("place") + 1, WINDOW), lambda word: ~word.startswith("<")))
+        return (
+            items.withColumn("template", template(F.col("item_words")))
+            .select("item_id", size.alias("item_size"), "template", F.posexplode(windows(F.col("template"))).alias("place", "window"))
+            .where((F.col("place") + WINDOW <= F.col("item_size")) & (literal >= LEAST_LITERAL))
+            .select("item_id", "item_size", "place", "window")
+        )
+
+    item_windows = persisted(reduce(DataFrame.unionByName, map(informative, TEMPLATES)).distinct())
     # Different rows may share a doc_id, so matches are tied to the text as well.
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("string").alias("text")
     )
-    runs = texts.select("row", F.posexplode(let(template_of(words_of(F.col("text"))), windows)).alias("at", "window"))
+    # The windows of all templates stand one after the other, as many of each as the text has words.
+    runs = (
+        texts.select("row", words_of(F.col("text")).alias("words"))
+        .select("row", F.size("words").alias("n_words"), F.posexplode(F.concat(*(windows(template(F.col("words"))) for template in TEMPLATES))).alias("number", "window"))
+    )
     found = (
         runs.join(bounded(item_windows), "window")
+        .withColumn("at", F.col("number") % F.col("n_words"))
         .groupBy("row", "item_id", "item_size", (F.col("at") - F.col("place")).alias("offset"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("at").alias("hits"))
         .where(F.col("hits") + (WINDOW - 1) >= F.least(F.lit(LEAST_WORDS), F.col("item_size")))
@@ -111,7 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         aligned.where(_slots_agree(F.arrays_zip("item", "text")))
         .select(
             "doc_id", "item_id", F.col("first").cast("long").alias("first_word"), matched.cast("long").alias("matched_words"),
-            (matched / F.col("item_size")).alias("share"), (F.col("item") == F.col("text")).alias("verbatim"),
+            (matched / F.col("item_size")).alias("share"), (F.transform("item", folded) == F.transform("text", folded)).alias("verbatim"),
         )
         .distinct()
     )
