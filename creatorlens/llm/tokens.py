@@ -5,7 +5,8 @@ offsets and on merging the same words again. ``PieceEncoder`` cuts a text at
 white space, where neither vocabulary ever merges, encodes each different
 chunk once with the library's own splitting rule and merge model, and joins
 the stored ids. The ids equal those of ``encode(text,
-add_special_tokens=False)`` with special strings read as ordinary text.
+add_special_tokens=False)``. The few texts that hold an added token, such as
+"<|endoftext|>", are left to that method itself.
 
 The store of chunks is bounded and belongs to the worker process, so it stays
 warm from task to task.
@@ -22,8 +23,9 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 MAX_STORED_CHUNKS = 800_000
 ID_BYTES = 4
 
-# A Latin word, perhaps after one space and before plain punctuation.
-_PLAIN = re.compile("( ?)([A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f]+)([.,;:!?]*)")
+# A Latin word, perhaps after one space and before plain punctuation. The capital dotted I (U+0130) is left
+# out: its small form has a combining dot, at which words are split.
+_PLAIN = re.compile("( ?)([A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u012f\\u0131-\\u024f]+)([.,;:!?]*)")
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +44,8 @@ class PieceEncoder(dict):
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.model._resize_cache(0)
+        self._encode_whole = tokenizer.encode
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._merge = tokenizer.model.tokenize
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
@@ -75,6 +79,8 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
+        if any(token in text for token in self._added):
+            return array("I", self._encode_whole(text, add_special_tokens=False).ids).tobytes()
         if self._drops_space:
             text = text.encode().lower().decode()
         return b"".join(map(self.__getitem__, self._chunks(text)))
