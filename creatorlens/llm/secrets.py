@@ -28,7 +28,8 @@ MIN_ASSIGNED = 12
 
 # Weak kinds: evidence only next to their complements.
 IDENTIFIER = re.compile(r"""(?ai)\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""")
-VALUE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+VALUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+CAPITAL_AFTER_SMALL = re.compile("[a-z][A-Z]")
 ENDPOINT = re.compile(r"""(?ai)\b(?:(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+|host["']?\x20*[:=]\x20*["']?[a-z0-9.-]{4,})""")
 
 KINDS = ("assign", "access", "hex", "identifier", "value", "endpoint")
@@ -43,8 +44,14 @@ FOUND_SCHEMA = "row_key string, doc_id long, kinds array<string>, starts array<l
 
 
 def _random_looking(text: str) -> bool:
-    """Whether a string mixes lower-case letters, capitals and digits, as generated secrets do."""
-    return not (text.islower() or text.isupper() or text.isalpha()) and sum(map(str.isdigit, text)) >= 3
+    """Whether a string mixes lower-case letters, capitals and digits, as generated secrets do.
+
+    The few that came out without a digit change to a capital more often than
+    joined words: at least every six characters.
+    """
+    if text.islower() or text.isupper():
+        return False
+    return any(map(str.isdigit, text)) or 6 * len(CAPITAL_AFTER_SMALL.findall(text)) >= len(text)
 
 
 def candidates(text: str) -> list[tuple[int, str, int]]:
