@@ -3,8 +3,8 @@
 Every paragraph earns points for its length and commas and passes them to its
 parent in full and to its grandparent by half. A container's points are
 discounted by the share of its text that stands in links. The container with
-the most points is the article; siblings that score well or read like prose
-stay with it. Elements that never hold article text (menus, footers, forms,
+the most points is the article, or the whole article or main element that it
+stands in; siblings that score well or read like prose stay with it. Elements that never hold article text (menus, footers, forms,
 scripts, adverts, reader comments) are cut before scoring.
 """
 
@@ -169,6 +169,16 @@ def score(root: Node) -> list[Node]:
     return list(containers.values())
 
 
+def _whole(best: Node) -> Node:
+    """The outermost article element around a container, else its main element, else itself."""
+    around: dict[str, Node] = {}
+    node: Node | None = best
+    while node:
+        around[node.name] = node
+        node = node.parent
+    return around.get("article") or around.get("main") or best
+
+
 def main_text(html: str) -> str:
     """The article text of a page; empty where it has none."""
     root = parse(html)
@@ -177,9 +187,10 @@ def main_text(html: str) -> str:
         return ""
     final = {id(node): node.points * (1.0 - node.link_chars / max(1, node.chars)) for node in containers}
     best = max(containers, key=lambda node: final[id(node)])
+    threshold = max(10.0, 0.2 * final[id(best)])
+    best = _whole(best)
     if best.parent is None:
         return text_of([best])
-    threshold = max(10.0, 0.2 * final[id(best)])
     kept = []
     for part in best.parent.parts:
         if not isinstance(part, Node) or part.cut:
