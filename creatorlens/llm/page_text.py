@@ -5,7 +5,8 @@ parent in full and to its grandparent by half. A container's points are
 discounted by the share of its text that stands in links. The container with
 the most points is the article, or the whole article or main element that it
 stands in; siblings that score well or read like prose stay with it. Elements that never hold article text (menus, footers, forms,
-scripts, adverts, reader comments) are cut before scoring.
+scripts, adverts, reader comments) are cut before scoring, unless only their
+class, id or role says so and they hold the article itself.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ AROUND = re.compile(
     r"complementary|contentinfo|search|login|skip|legal|copyright)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that tell what a page has or lacks, as "has-sidebar", say nothing of the element itself.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|no)[_-]\S+", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 WITHIN = frozenset(("article", "main", "body", "html"))
 # Points that a container has from the start.
 HEADSTART = {"article": 25.0, "main": 15.0, "section": 2.0, "div": 2.0, "blockquote": 1.0, "ul": -3.0, "ol": -3.0, "table": -3.0}
@@ -54,10 +58,12 @@ HEADSTART = {"article": 25.0, "main": 15.0, "section": 2.0, "div": 2.0, "blockqu
 class Node:
     """An element: its name, parent, children and text in page order, and its points."""
 
-    __slots__ = ("name", "parent", "parts", "cut", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "parts", "cut", "doubtful", "points", "chars", "link_chars")
 
     def __init__(self, name: str, parent: Node | None, cut: bool = False):
         self.name, self.parent, self.cut = name, parent, cut
+        # Cut for its class, id or role alone, which wrappers of whole pages may share.
+        self.doubtful = False
         self.parts: list[Node | str] = []
         self.points, self.chars, self.link_chars = HEADSTART.get(name, 0.0), 0, 0
 
@@ -65,7 +71,7 @@ class Node:
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed and stray tags are put right as browsers do."""
     root = node = Node("html", None)
-    at = 0
+    at, doubts = 0, False
     while tag := TAG.search(html, at):
         if tag.start() > at:
             node.parts.append(html[at : tag.start()])
@@ -90,10 +96,13 @@ def parse(html: str) -> Node:
             if open_node and open_node.name in ends and open_node.parent:
                 node = open_node.parent
         words = " ".join(value.strip("\"'") for value in ATTRIBUTE.findall(attributes)) if attributes else ""
-        cut = name in CUT or (name not in WITHIN and bool(AROUND.search(words) or attributes and HIDDEN.search(attributes)))
+        cut = name in CUT or (name not in WITHIN and bool(attributes and HIDDEN.search(attributes)))
+        around = not cut and name not in WITHIN and bool(AROUND.search(words) and AROUND.search(words := LAYOUT.sub("", words)))
         if name == "header":
-            cut = not any(above == "article" for above in _above(node))
-        child = Node(name, node, cut)
+            cut, around = not any(above == "article" for above in _above(node)), False
+        child = Node(name, node, cut or around)
+        if around and not COMMENTS.search(words):
+            child.doubtful = doubts = True
         node.parts.append(child)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.IGNORECASE).search(html, at)
@@ -102,9 +111,42 @@ def parse(html: str) -> Node:
             node = child
     if at < len(html):
         node.parts.append(html[at:])
+    if doubts:
+        _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Take back the cut of doubtful elements that hold the article.
+
+    These hold a main element, an article with a first-level heading, or more
+    than half of the page's text outside links, other cut parts and comments.
+    """
+    nodes, stack = [], [(root, False)]
+    size: dict[Node, int] = {}
+    headed: set[Node] = set()
+    holds: set[Node] = set()
+    while stack:
+        node, linked = stack.pop()
+        nodes.append(node)
+        linked = linked or node.name == "a"
+        size[node] = 0 if linked else sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        stack.extend((part, linked) for part in node.parts if isinstance(part, Node) and (part.doubtful or not part.cut))
+    for node in reversed(nodes):
+        if node.name == "h1":
+            headed.add(node)
+        if node.name == "main" or node.name == "article" and node in headed:
+            holds.add(node)
+        if node.parent:
+            size[node.parent] += size[node]
+            for found in (headed, holds):
+                if node in found:
+                    found.add(node.parent)
+    for node in nodes:
+        if node.doubtful and (node in holds or 2 * size[node] > size[root]):
+            node.cut = False
+
+
 def _above(node: Node | None):
     while node:
         yield node.name
