@@ -85,14 +85,14 @@ def _same_slot(pair: Column) -> Column:
 
 
 def _slots_agree(pairs: Column) -> Column:
-    """Whether slot values of item and text stand for each other one to one.
+    """Whether the text repeats a slot's value wherever the item does.
 
     ``pairs`` holds the aligned words. Only places where both have a slot of
-    the same kind are compared, without case.
+    the same kind are compared, without case. Different values of the item may
+    have become the same one in the text.
     """
     slots = F.array_distinct(F.transform(F.filter(pairs, _same_slot), lambda p: F.struct(folded(p.item).alias("item"), folded(p.text).alias("text"))))
-    one_way = lambda side: F.size(F.array_distinct(F.transform(slots, lambda p: p[side])))
-    return (F.size(slots) == one_way("item")) & (F.size(slots) == one_way("text"))
+    return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda p: p.item)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
