@@ -25,6 +25,8 @@ WINDOW = 8
 LEAST_LITERAL = 3
 # An item counts as found when this many words in a row match, or all of a shorter one.
 LEAST_WORDS = 12
+# So many windows lie in that many words.
+LEAST_HITS = LEAST_WORDS - WINDOW + 1
 NOT_WORD = "[\\s\\p{Punct}]+"
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers "
@@ -71,10 +73,16 @@ def folded_template(words: Column) -> Column:
 TEMPLATES = (named_template, folded_template)
 
 
-def windows(template: Column) -> Column:
-    """The hash of the run of ``WINDOW`` template words from every word on; the last ones are shorter."""
+def windows(template: Column, length: int = WINDOW) -> Column:
+    """The hash of the run of ``length`` template words from every word on; the last ones are shorter."""
     codes = F.transform(template, lambda word: F.xxhash64(word))
-    return let(codes, lambda codes: F.transform(codes, lambda _, i: F.xxhash64(F.slice(codes, i + 1, WINDOW))))
+    return let(codes, lambda codes: F.transform(codes, lambda _, i: F.xxhash64(F.slice(codes, i + 1, length))))
+
+
+def _informative(template: Column, place: Column, size: Column) -> Column:
+    """Whether a whole window begins at a place and has enough words of its own."""
+    own = F.size(F.filter(F.slice(template, place + 1, WINDOW), lambda word: ~word.startswith("<")))
+    return (place + WINDOW <= size) & (own >= LEAST_LITERAL)
 
 
 def _same_slot(pair: Column) -> Column:
@@ -100,21 +108,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document, item and place: the first matching word in the
     document, how many words match in all, their share of the item, and
-    whether the wording is the same down to the slots, case aside. Documents
-    without a leak, NULL texts, and items under ``WINDOW`` words give no rows.
-    Equal rows are read as one document.
+    whether the wording is the same down to the slots, case aside. Items with
+    fewer than ``LEAST_HITS`` informative windows, as short ones, have to match
+    as a whole; those without any only verbatim, even if they are one word.
+    Documents without a leak and NULL texts give no rows. Equal rows are read
+    as one document.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), words_of(F.col("text").cast("string")).alias("item_words"))
     size = F.size("item_words")
+    places = let(named_template(F.col("item_words")), lambda template: F.transform(template, lambda _, i: _informative(template, i, F.size(template))))
+    items = persisted(items.withColumn("windows", F.size(F.filter(places, lambda informative: informative))))
+    needed = F.greatest(F.lit(1), F.least(F.lit(LEAST_HITS), F.col("windows"))).alias("needed")
 
     def informative(template: Callable[[Column], Column]) -> DataFrame:
         """The whole windows of the items that have enough words of their own."""
-        literal = F.size(F.filter(F.slice("template", F.col("place") + 1, WINDOW), lambda word: ~word.startswith("<")))
         return (
             items.withColumn("template", template(F.col("item_words")))
-            .select("item_id", size.alias("item_size"), "template", F.posexplode(windows(F.col("template"))).alias("place", "window"))
-            .where((F.col("place") + WINDOW <= F.col("item_size")) & (literal >= LEAST_LITERAL))
-            .select("item_id", "item_size", "place", "window")
+            .select("item_id", size.alias("item_size"), needed, "template", F.posexplode(windows(F.col("template"))).alias("place", "window"))
+            .where(_informative(F.col("template"), F.col("place"), F.col("item_size")))
+            .select("item_id", "item_size", "needed", "place", "window")
         )
 
     item_windows = persisted(reduce(DataFrame.unionByName, map(informative, TEMPLATES)).distinct())
@@ -127,28 +139,47 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts.select("row", words_of(F.col("text")).alias("words"))
         .select("row", F.size("words").alias("n_words"), F.posexplode(F.concat(*(windows(template(F.col("words"))) for template in TEMPLATES))).alias("number", "window"))
     )
+    # With fewer hits than LEAST_HITS, the whole item has to be there.
+    whole, offset = F.col("hits") < LEAST_HITS, F.col("offset")
     found = (
         runs.join(bounded(item_windows), "window")
         .withColumn("at", F.col("number") % F.col("n_words"))
-        .groupBy("row", "item_id", "item_size", (F.col("at") - F.col("place")).alias("offset"))
+        .groupBy("row", "item_id", "item_size", "needed", (F.col("at") - F.col("place")).alias("offset"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("at").alias("hits"))
-        .where(F.col("hits") + (WINDOW - 1) >= F.least(F.lit(LEAST_WORDS), F.col("item_size")))
+        .where((F.col("hits") >= F.col("needed")) & (~whole | (offset >= 0)))
+        .select(
+            "row", "item_id", "item_size", "offset", whole.alias("whole"),
+            F.when(whole, offset).otherwise(F.col("first")).alias("first"),
+            F.when(whole, F.col("item_size")).otherwise(F.col("last") - F.col("first") + WINDOW).alias("length"),
+            F.when(whole, F.col("item_size")).otherwise(F.least(F.col("hits") + (WINDOW - 1), F.col("item_size"))).alias("matched"),
+        )
     )
+    # Items with few informative windows are also looked for word by word, in one window of their own length.
+    few = items.where((F.col("windows") < LEAST_HITS) & (size > 0)).select("item_id", size.alias("item_size"), F.transform("item_words", folded).alias("item_words"))
+    for (length,) in few.select("item_size").distinct().collect():
+        own = few.where(F.col("item_size") == length).select("item_id", "item_size", F.get(windows(F.col("item_words"), length), F.lit(0)).alias("window"))
+        places = texts.select("row", F.posexplode(windows(F.transform(words_of(F.col("text")), folded), length)).alias("offset", "window"))
+        found = found.unionByName(
+            places.join(bounded(own), "window").select(
+                "row", "item_id", "item_size", "offset", F.lit(True).alias("whole"), F.col("offset").alias("first"),
+                F.col("item_size").alias("length"), F.col("item_size").cast("long").alias("matched"),
+            )
+        )
     found = persisted(found)
     # The slots are compared on the words themselves, read again for the matching documents.
-    length = F.col("last") - F.col("first") + WINDOW
     aligned = (
         texts.join(bounded(found), "row")
         .join(items, "item_id")
         .select(
-            "doc_id", "item_id", "item_size", "first", "hits",
-            F.slice("item_words", F.col("first") - F.col("offset") + 1, length).alias("item"),
-            F.slice(words_of(F.col("text")), F.col("first") + 1, length).alias("text"),
+            "doc_id", "item_id", "item_size", "first", "matched", "whole",
+            F.slice("item_words", F.col("first") - F.col("offset") + 1, F.col("length")).alias("item"),
+            F.slice(words_of(F.col("text")), F.col("first") + 1, F.col("length")).alias("text"),
         )
     )
-    matched = F.least(F.col("hits") + (WINDOW - 1), F.col("item_size"))
+    pairs, matched = F.arrays_zip("item", "text"), F.col("matched")
+    complete = F.forall(pairs, lambda p: F.coalesce(folded(p.item) == folded(p.text), F.lit(False)) | _same_slot(p))
     return (
-        aligned.where(_slots_agree(F.arrays_zip("item", "text")))
+        aligned.where(_slots_agree(pairs) & (~F.col("whole") | complete))
         .select(
             "doc_id", "item_id", F.col("first").cast("long").alias("first_word"), matched.cast("long").alias("matched_words"),
             (matched / F.col("item_size")).alias("share"), (F.transform("item", folded) == F.transform("text", folded)).alias("verbatim"),
