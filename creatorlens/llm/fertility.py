@@ -32,6 +32,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Texts judged and sent back at once.
+SLICE = 128
 
 # Entropy grows with length: the least entropy, in bits, of texts of so many tokens.
 ENTROPY_FLOOR = {64: 4.8, 128: 5.4, 256: 5.75, 512: 6.05, 1024: 6.27, 2048: 6.42, 4096: 6.5}
@@ -159,12 +161,18 @@ def score_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
 
 def keep_good_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """The rows of ``docs`` whose text passes, with all their columns."""
+    """The rows of ``docs`` whose text passes, with all their columns.
+
+    Texts are judged and sent back a few at a time, so a task never holds
+    more than one batch of its input.
+    """
     columns = [docs.columns.index(name) for name in ("doc_id", "text", "lang")]
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(i) for i in columns))
-            yield batch.filter(pa.array([measure(tuple(v.as_py() for v in row), vocabulary_path)[-1] for row in rows], pa.bool_()))
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                rows = zip(*(part.column(i) for i in columns))
+                yield part.filter(pa.array([measure(tuple(v.as_py() for v in row), vocabulary_path)[-1] for row in rows], pa.bool_()))
 
     return docs.mapInArrow(passing, docs.schema)

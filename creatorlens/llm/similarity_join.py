@@ -35,9 +35,13 @@ DIMENSIONS = 256
 LEAF = 16
 # A meeting place of more sets than this is worked on in blocks, each with each.
 BLOCK = 1024
+# So is one whose n-gram sets take more bytes than this.
+BLOCK_BYTES = 8_000_000
+# Meeting places are read in tables of about this size.
+PART_BYTES = 4_000_000
 # Pairs compared at once within a task.
 CHUNK = 100_000
-MAX_STORED_WORDS = 500_000
+MAX_STORED_WORDS = 200_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -203,12 +207,24 @@ def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list
     return new
 
 
+def leaders(team: pa.Array) -> list[int]:
+    """For every set the first one of its team."""
+    _, first, member = np.unique(team.to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
+    return first[member].tolist()
+
+
+def known_near(team: pa.Array) -> np.ndarray:
+    """Which sets are known to be near another one; they have no team."""
+    return team.is_null().to_numpy(zero_copy_only=False)
+
+
 def _meetings(percent: int):
     """The task that turns sorted rows of meeting places into sets in question or links.
 
-    Rows hold (key, block, other, side, doc_id, size, counts) and give (key,
-    doc_id) of every set that may link with another one there. With the n-gram
-    sets as one more column they give links.
+    Rows hold (key, block, other, side, doc_id, size, counts, team) and give
+    (key, doc_id) of every set that may link with another one there. With the
+    n-gram sets as one more column they give links. Two sets of one team can
+    tell each other nothing new.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -237,46 +253,57 @@ def _meetings(percent: int):
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema) if len(pairs) else None
 
+    def work(table: pa.Table) -> Iterator[pa.RecordBatch | None]:
+        key, block, other, side, ids, sizes = (table.column(i).to_numpy() for i in range(6))
+        points = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype="<u2").reshape(-1, DIMENSIONS)
+        new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
+        starts = np.flatnonzero(new)
+        lengths = np.diff(np.r_[starts, len(key)])
+        sets = table.column("ngrams").to_pylist() if "ngrams" in table.column_names else None
+        team = table.column("team").combine_chunks()
+        large = lengths > (LEAF if sets is None else 0)
+        rows = np.flatnonzero(np.repeat(~large, lengths))
+        a, b = pairs_within(lengths[~large])
+        yield surviving(key, ids, points, sizes, side, rows[a], rows[b])
+        for start, length in zip(starts[large], lengths[large]):
+            part = slice(start, start + length)
+            own = (None, None, known_near(team[part])) if sets is None else (sets[part], leaders(team[part]))
+            for a, b in tree_pairs(points[part], sizes[part], percent):
+                yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-
-        def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            key, block, other, side, ids, sizes = (table.column(i).to_numpy() for i in range(6))
-            points = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype="<u2").reshape(-1, DIMENSIONS)
-            new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
-            starts = np.flatnonzero(new)
-            lengths = np.diff(np.r_[starts, len(key)])
-            sets = table.column(7).to_pylist() if table.num_columns > 7 else None
-            large = lengths > (LEAF if sets is None else 0)
-            rows = np.flatnonzero(np.repeat(~large, lengths))
-            a, b = pairs_within(lengths[~large])
-            yield surviving(key, ids, points, sizes, side, rows[a], rows[b])
-            for start, length in zip(starts[large], lengths[large]):
-                part = slice(start, start + length)
-                own = (None, None, np.zeros(length, dtype=bool)) if sets is None else (sets[part], list(range(length)))
-                for a, b in tree_pairs(points[part], sizes[part], percent):
-                    yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
-
-        def complete(table: pa.Table) -> int:
-            """Rows before the last meeting place, which may go on in the next batch."""
-            key, block, other = (table.column(i).to_numpy() for i in range(3))
-            same = (key == key[-1]) & (block == block[-1]) & (other == other[-1])
-            return len(key) - int(same.sum())
-
-        for batch in batches:
-            waiting.append(batch)
-            table = pa.Table.from_batches(waiting)
-            if table.num_rows and (done := complete(table)):
-                yield from filter(None, work(table.slice(0, done)))
-                waiting = table.slice(done).combine_chunks().to_batches()
-        if waiting:
-            table = pa.Table.from_batches(waiting)
-            if table.num_rows:
-                yield from filter(None, work(table))
+        for table in whole_places(batches):
+            yield from filter(None, work(table))
 
     return task
 
 
+def whole_places(batches: Iterator[pa.RecordBatch], most_bytes: int = PART_BYTES) -> Iterator[pa.Table]:
+    """Sorted rows of meeting places, cut between places into tables of about ``most_bytes``.
+
+    A task so holds little more than one such table or one place, however
+    large the batches are that Spark sends.
+    """
+    waiting: list[pa.RecordBatch] = []
+    held, last = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        place = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)])
+        first = np.r_[last is not None and bool((place[:, 0] != last).any()), (np.diff(place) != 0).any(axis=0)]
+        reached = held + np.cumsum(8 * batch.column(5).to_numpy() + 2 * DIMENSIONS)
+        at, passed = 0, 0
+        for cut in np.flatnonzero(first):
+            before = int(reached[cut - 1]) if cut else held
+            if before - passed >= most_bytes:
+                yield pa.Table.from_batches([*waiting, batch.slice(at, cut - at)])
+                waiting, at, passed = [], int(cut), before
+        waiting.append(batch.slice(at))
+        held, last = int(reached[-1]) - passed, place[:, -1]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def meeting_places(sets: DataFrame) -> DataFrame:
     """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id).
 
@@ -284,7 +311,8 @@ def meeting_places(sets: DataFrame) -> DataFrame:
     the same make up one place, so that two sets meet a few times at most.
     """
     keys = sets.select(F.explode("keys").alias("shared_key"), "doc_id")
-    shared = keys.groupBy("shared_key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("key")).where("n > 1").drop("n")
+    # Written, so that the join can split a key that very many sets have.
+    shared = persisted(keys.groupBy("shared_key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("key")).where("n > 1").drop("n"))
     return keys.join(shared, "shared_key").select("key", "doc_id").distinct()
 
 
@@ -294,22 +322,70 @@ def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` gives their doc_id, size and counts; the result then has (a, b)
     for the key and doc_id of every set that may link with another. If it has
     their ``ngrams`` too, the result has links between doc_ids.
+
+    A large place is cut into blocks, and sets are compared within their block
+    first. That settles nearly all of a family of near copies. Only sets that
+    still stand apart from the rest of their place are then sent to its other
+    blocks, so the work does not grow with the square of the family.
     """
     places = persisted(places)
-    members = places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key")
-    about = [name for name in ("doc_id", "size", "counts", "ngrams") if name in sets.columns]
-    # A large meeting place becomes a triangle of block pairs; side tells the two blocks of a pair apart.
-    blocks = F.ceil(F.col("members") / F.lit(BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = members.withColumn("blocks", blocks).withColumn("own", own).join(sets.select(about), "doc_id").select(
-        "key", "own", *about, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
+    about = [name for name in ("size", "counts", "ngrams") if name in sets.columns]
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK))
+    measured = places
+    if "ngrams" in about:
+        measured = places.join(sets.select("doc_id", "size"), "doc_id")
+        blocks = F.greatest(blocks, F.ceil(8 * F.sum("size") / F.lit(BLOCK_BYTES)))
+    # Written, so that the join with it can split a place with very many members.
+    sizes = persisted(measured.groupBy("key").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("members")))
+
+    def compare(cells: DataFrame) -> DataFrame:
+        rows = cells.join(sets.select("doc_id", *about), "doc_id").select("key", "block", "other", "side", "doc_id", *about, "team")
+        placed = rows.repartition("key", "block", "other").sortWithinPartitions("key", "block", "other")
+        return placed.mapInArrow(_meetings(percent), "a long, b long").distinct()
+
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    # No set has a team yet, so everyone in a block meets everyone else there.
+    within = places.join(sizes, "key").select(
+        "key", own.alias("block"), own.alias("other"), F.lit(-1).cast("long").alias("side"), "doc_id", F.col("doc_id").alias("team")
+    )
+    found = compare(within)
+    large = persisted(sizes.where("blocks > 1"))
+    if large.isEmpty():
+        return found
+    found = persisted(found)
+    rest = places.join(large, "key")
+    if "ngrams" in about:
+        connected = connected_components(found).select(F.col("node").alias("doc_id"), "component")
+        teams = rest.join(connected, "doc_id", "left").withColumn("team", F.coalesce("component", "doc_id"))
+    else:
+        near = found.select(F.col("a").alias("key"), F.col("b").alias("doc_id"), F.lit(True).alias("near"))
+        teams = rest.join(near, ["key", "doc_id"], "left").withColumn("team", F.when(F.col("near").isNull(), F.col("doc_id")))
+    return found.unionByName(compare(_still_apart(persisted(teams.select("key", "doc_id", "blocks", "members", "team"))))).distinct()
+
+
+def _still_apart(teams: DataFrame) -> DataFrame:
+    """Where the sets of large places have to meet again, as cells of two blocks.
+
+    The largest team of a place has its own blocks, which only meet those of
+    all others. Places of one team are done.
+    """
+    counted = teams.groupBy("key", "team").agg(F.count(F.lit(1)).alias("n"))
+    largest = persisted(
+        counted.groupBy("key").agg(F.max(F.struct("n", "team")).alias("most"), F.count(F.lit(1)).alias("n_teams")).where("n_teams > 1")
+    )
+    in_block = F.col("members") / F.col("blocks")
+    main = F.col("team").eqNullSafe(F.col("most.team"))
+    others = F.ceil((F.col("members") - F.col("most.n")) / in_block)
+    salted = F.xxhash64("doc_id", F.lit(1))
+    sides = teams.join(largest, "key").select(
+        "key", "doc_id", "team",
+        F.when(main, others + F.pmod(salted, F.ceil(F.col("most.n") / in_block))).otherwise(F.pmod(salted, others)).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(main, others - 1).otherwise(others + F.ceil(F.col("most.n") / in_block) - 1))).alias("partner"),
     )
-    placed = cells.select(
+    return sides.select(
         "key", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"),
-        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), *about,
+        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), "doc_id", "team",
     )
-    sorted_cells = placed.repartition("key", "block", "other").sortWithinPartitions("key", "block", "other")
-    return sorted_cells.mapInArrow(_meetings(percent), "a long, b long").distinct()
 
 
 def ngram_sets(docs: DataFrame, doc_ids: DataFrame, ngram: int) -> DataFrame:
