@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,21 +144,35 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_spans(text: str, starts: list[int], ends: list[int], mark: str) -> str:
+    """``text`` with ``mark`` for every span. Spans are sorted by start; those that overlap share one mark."""
+    parts, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            parts += text[at:start], mark
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all columns and rows stay."""
-    own = docs.withColumn("row_key", row_key())
-    hits = persisted(find_secrets(docs).where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"]))
-    # Walk the spans from left to right; text inside a span already replaced is skipped.
-    step = lambda state, s: F.when(s.end <= state.at, state).otherwise(
-        F.struct(
-            F.concat(
-                state.text,
-                F.when(s.start >= state.at, F.concat(F.substring("text", state.at + 1, s.start - state.at), F.lit(mark))).otherwise(F.lit("")),
-            ).alias("text"),
-            s.end.alias("at"),
-        )
+    """``docs`` (doc_id, text) with every secret in ``text`` replaced by ``mark``.
+
+    All rows and columns stay, whatever the other columns are called. NULL
+    texts stay NULL, and an empty table stays empty.
+    """
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends)
+        return pd.Series([None if text is None else without_spans(text, start, end, mark) for text, start, end in rows], dtype=object)
+
+    own = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
+    hits = persisted(
+        find_secrets(docs).where(F.size("spans") > 0)
+        .select("row_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")).dropDuplicates(["row_key"])
     )
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    clean = F.aggregate("spans", start, step, lambda state: F.concat(state.text, F.substring("text", state.at + 1, F.length("text"))))
-    joined_up = own.join(bounded(hits, MOST_BROADCAST_HITS), "row_key", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean))
-    return joined_up.select(docs.columns)
+    # Only texts with secrets go to the Python workers.
+    text = F.col("doc.text").cast("string")
+    clean = F.coalesce(cleaned(F.when(F.col("starts").isNotNull(), text), "starts", "ends"), text)
+    column = lambda name: clean.alias("text") if name == "text" else F.col(f"doc.`{name}`")
+    return own.join(bounded(hits, MOST_BROADCAST_HITS), "row_key", "left").select(*map(column, docs.columns))
