@@ -18,6 +18,9 @@ from creatorlens.llm.common import bounded, persisted, table
 from creatorlens.llm.jobs import SEQUENCE, vocabulary
 from creatorlens.session import scratch_path
 
+# Texts are left out for benchmark items from so many matched words on.
+LEAST_LEAKED = 8
+
 
 def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """``docs`` without the listed ids."""
@@ -36,14 +39,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold benchmark items."""
-    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
+    """Leave out documents that hold benchmark items, in at least ``LEAST_LEAKED`` words.
+
+    Shorter items, down to a single common word, stand in many texts by chance.
+    """
+    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark")).where(F.col("matched_words") >= LEAST_LEAKED)
     return _without(docs, leaks.select("doc_id"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials inside texts; every document stays."""
-    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials inside texts; every document stays. A column ``n_chars`` follows the new text."""
+    clean = secrets.redact(docs)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the packed pieces."""
+    """Apply all stages to the documents of a folder; returns the packed pieces.
+
+    ``documents.parquet`` needs doc_id, text and lang; other columns go
+    along. NULL and empty texts, and texts of few words, are left out by the
+    first stage. An empty table gives no pieces.
+    """
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
