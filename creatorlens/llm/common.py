@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,35 @@ def map_rows(df: DataFrame, function: Callable[[tuple], Iterator[tuple] | list[t
     return df.mapInArrow(batches, schema)
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], n_keys: int, weigh: Callable[[pa.RecordBatch], np.ndarray], most: int
+) -> Iterator[pa.Table]:
+    """Sorted rows, cut between groups of equal keys into tables of about the weight ``most``.
+
+    The first ``n_keys`` columns are the keys, all of them integers. A task
+    holds little more than one such table or one group, however large the
+    batches are that Spark sends.
+    """
+    waiting: list[pa.RecordBatch] = []
+    held, last = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(n_keys)])
+        first = np.r_[last is not None and bool((keys[:, 0] != last).any()), (np.diff(keys) != 0).any(axis=0)]
+        reached = held + np.cumsum(weigh(batch))
+        at, passed = 0, 0
+        for cut in np.flatnonzero(first):
+            before = int(reached[cut - 1]) if cut else held
+            if before - passed >= most:
+                yield pa.Table.from_batches([*waiting, batch.slice(at, cut - at)])
+                waiting, at, passed = [], int(cut), before
+        waiting.append(batch.slice(at))
+        held, last = int(reached[-1]) - passed, keys[:, -1]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch of the given schema."""
     columns = [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)]

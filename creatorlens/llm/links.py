@@ -33,3 +33,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)
+
+
+def cells_still_apart(teams: DataFrame) -> DataFrame:
+    """Where the members of large meeting places have to meet again, as cells of two blocks.
+
+    ``teams`` holds (key, doc_id, blocks, members, team): the place, how many
+    blocks and members it has, and which members are known to belong together.
+    The largest team of a place has its own blocks, which only meet those of
+    all others. Places of one team are done.
+    """
+    counted = teams.groupBy("key", "team").agg(F.count(F.lit(1)).alias("n"))
+    largest = persisted(
+        counted.groupBy("key").agg(F.max(F.struct("n", "team")).alias("most"), F.count(F.lit(1)).alias("n_teams")).where("n_teams > 1")
+    )
+    in_block = F.col("members") / F.col("blocks")
+    main = F.col("team").eqNullSafe(F.col("most.team"))
+    others = F.ceil((F.col("members") - F.col("most.n")) / in_block)
+    salted = F.xxhash64("doc_id", F.lit(1))
+    sides = teams.join(largest, "key").select(
+        "key", "doc_id", "team",
+        F.when(main, others + F.pmod(salted, F.ceil(F.col("most.n") / in_block))).otherwise(F.pmod(salted, others)).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(main, others - 1).otherwise(others + F.ceil(F.col("most.n") / in_block) - 1))).alias("partner"),
+    )
+    return sides.select(
+        "key", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"),
+        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), "doc_id", "team",
+    )

@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.llm.common import bounded, map_rows, persisted
-from creatorlens.llm.links import connected_components
+from creatorlens.llm.common import bounded, map_rows, persisted, whole_groups
+from creatorlens.llm.links import cells_still_apart, connected_components
 
 DIMENSIONS = 256
 LEAF = 16
@@ -272,38 +272,12 @@ def _meetings(percent: int):
                 yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_places(batches):
+        for table in whole_groups(batches, 3, lambda batch: 8 * batch.column(5).to_numpy() + 2 * DIMENSIONS, PART_BYTES):
             yield from filter(None, work(table))
 
     return task
 
 
-def whole_places(batches: Iterator[pa.RecordBatch], most_bytes: int = PART_BYTES) -> Iterator[pa.Table]:
-    """Sorted rows of meeting places, cut between places into tables of about ``most_bytes``.
-
-    A task so holds little more than one such table or one place, however
-    large the batches are that Spark sends.
-    """
-    waiting: list[pa.RecordBatch] = []
-    held, last = 0, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        place = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)])
-        first = np.r_[last is not None and bool((place[:, 0] != last).any()), (np.diff(place) != 0).any(axis=0)]
-        reached = held + np.cumsum(8 * batch.column(5).to_numpy() + 2 * DIMENSIONS)
-        at, passed = 0, 0
-        for cut in np.flatnonzero(first):
-            before = int(reached[cut - 1]) if cut else held
-            if before - passed >= most_bytes:
-                yield pa.Table.from_batches([*waiting, batch.slice(at, cut - at)])
-                waiting, at, passed = [], int(cut), before
-        waiting.append(batch.slice(at))
-        held, last = int(reached[-1]) - passed, place[:, -1]
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def meeting_places(sets: DataFrame) -> DataFrame:
     """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id).
 
@@ -360,32 +334,7 @@ def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     else:
         near = found.select(F.col("a").alias("key"), F.col("b").alias("doc_id"), F.lit(True).alias("near"))
         teams = rest.join(near, ["key", "doc_id"], "left").withColumn("team", F.when(F.col("near").isNull(), F.col("doc_id")))
-    return found.unionByName(compare(_still_apart(persisted(teams.select("key", "doc_id", "blocks", "members", "team"))))).distinct()
-
-
-def _still_apart(teams: DataFrame) -> DataFrame:
-    """Where the sets of large places have to meet again, as cells of two blocks.
-
-    The largest team of a place has its own blocks, which only meet those of
-    all others. Places of one team are done.
-    """
-    counted = teams.groupBy("key", "team").agg(F.count(F.lit(1)).alias("n"))
-    largest = persisted(
-        counted.groupBy("key").agg(F.max(F.struct("n", "team")).alias("most"), F.count(F.lit(1)).alias("n_teams")).where("n_teams > 1")
-    )
-    in_block = F.col("members") / F.col("blocks")
-    main = F.col("team").eqNullSafe(F.col("most.team"))
-    others = F.ceil((F.col("members") - F.col("most.n")) / in_block)
-    salted = F.xxhash64("doc_id", F.lit(1))
-    sides = teams.join(largest, "key").select(
-        "key", "doc_id", "team",
-        F.when(main, others + F.pmod(salted, F.ceil(F.col("most.n") / in_block))).otherwise(F.pmod(salted, others)).alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.when(main, others - 1).otherwise(others + F.ceil(F.col("most.n") / in_block) - 1))).alias("partner"),
-    )
-    return sides.select(
-        "key", F.least("own", "partner").alias("block"), F.greatest("own", "partner").alias("other"),
-        F.when(F.col("own") == F.col("partner"), F.lit(-1)).otherwise(F.col("own")).alias("side"), "doc_id", "team",
-    )
+    return found.unionByName(compare(cells_still_apart(persisted(teams.select("key", "doc_id", "blocks", "members", "team"))))).distinct()
 
 
 def ngram_sets(docs: DataFrame, doc_ids: DataFrame, ngram: int) -> DataFrame:
