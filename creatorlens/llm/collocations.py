@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ LONGEST_PHRASE = 4
 COVERED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
-# Words that a task gathers before it sends its stripes on.
+# Words that a task gathers before it sends its stripes on, texts it splits and stripes it sends at once.
 WORDS_AT_ONCE = 3_000_000
+TEXTS_AT_ONCE = 500
+ROWS_AT_ONCE = 20_000
 # A prefix is dealt out by its next words, over this many parts.
 PARTS = 16
 # Size of the table of frequent pairs: 8 MB, whatever the size of the corpus.
@@ -39,26 +42,25 @@ TABLE_BITS = 1 << 26
 
 # The end of a piece; no word holds a full stop.
 END = "."
-# A to Z become small, tabs spaces, and all ends of pieces full stops.
-_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if bytes([b]) in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-_STRIPES = "lang string, prefix string, part int, nexts string, counts array<long>"
+PIECE_ENDS = r"[.,;:!?\n\x0b\x0c\r]"
+_STRIPES = "lang string, prefix string, part int, nexts string, counts array<int>"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text, with ``END`` after every piece."""
-    return (text or "").encode().translate(_BYTES).replace(b".", b" . ").split(b" ") + [b"."]
+def words_of(texts: pa.Array) -> pa.Array:
+    """The words of all texts in order, A to Z in lower case, with ``END`` after every piece.
 
+    Empty words, as between two spaces, are still among them.
+    """
+    spaced = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\t", " ")
+    pieces = pc.binary_join_element_wise(pc.replace_substring_regex(spaced, PIECE_ENDS, " . "), END, " ")
+    return pc.split_pattern(pieces, " ").flatten()
 
-class _Numbers(dict):
-    """Numbers words in the order in which they come; the end of a piece is 0 and no word 1."""
 
-    def __init__(self):
-        super().__init__({b".": 0, b"": 1})
+def _hashes(words: pa.Array) -> np.ndarray:
+    from xxhash import xxh3_64_intdigest
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
+    return np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), dtype=np.uint64, count=len(words))
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -68,82 +70,98 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (value >> np.uint64(20)) & np.uint64(TABLE_BITS - 1)
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    from xxhash import xxh3_64_intdigest
+class Words:
+    """Words of one language as numbers, in the order of the text."""
+
+    def __init__(self, texts: list[pa.Array]):
+        coded = pa.chunked_array(texts).dictionary_encode().combine_chunks()
+        coded = coded.chunk(0) if isinstance(coded, pa.ChunkedArray) else coded
+        hashes = _hashes(coded.dictionary)
+        # Words of one part have consecutive numbers, so that sorting by number sorts by part as well.
+        part = (hashes % np.uint64(PARTS)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        number = np.empty_like(order)
+        number[order] = np.arange(len(order))
+        self.names, self.part, self.hashes = coded.dictionary.take(pa.array(order)), part[order], hashes[order]
+        ids = number[coded.indices.to_numpy()]
+        named = {name: pc.index(self.names, name).as_py() for name in ("", END)}
+        self.end = named[END]
+        self.ids = ids if named[""] < 0 else ids[ids != named[""]]
 
-    return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    def __len__(self) -> int:
+        return len(self.names)
 
+    def named(self, ids: np.ndarray) -> pa.Array:
+        return self.names.take(pa.array(ids))
 
-def _stripes(lang: str, prefixes: Callable[[np.ndarray], list[str]], prefix: np.ndarray, nexts: np.ndarray, words: list[bytes]) -> Iterator[tuple]:
+
+def _stripes(lang: str, words: Words, prefix: np.ndarray, nexts: np.ndarray, named: Callable[[np.ndarray], pa.Array]) -> pa.RecordBatch:
     """Stripes from the prefix and next word of every occurrence, both as numbers."""
     code, counts = np.unique(prefix * len(words) + nexts, return_counts=True)
     prefix, nexts = np.divmod(code, len(words))
-    part = nexts % 1 if not len(code) else _hashes(words).astype(np.uint32)[nexts] % PARTS
-    order = np.lexsort((part, prefix))
-    prefix, nexts, part, counts = prefix[order], nexts[order], part[order], counts[order]
-    starts = np.flatnonzero(np.r_[True, (np.diff(prefix) != 0) | (np.diff(part.astype(np.int64)) != 0)]) if len(code) else []
-    ends = [*starts[1:], len(code)] if len(code) else []
-    names = prefixes(prefix[starts]) if len(code) else []
-    following = [words[i] for i in nexts.tolist()]
-    numbers = counts.tolist()
-    for name, start, end in zip(names, starts, ends):
-        yield lang, name, int(part[start]), b" ".join(following[start:end]).decode(), numbers[start:end]
-
-
-def _word_stripes(lang: str, ids: np.ndarray, words: list[bytes], _: np.ndarray | None) -> Iterator[tuple]:
+    part = words.part[nexts]
+    starts = np.flatnonzero(np.r_[len(code) > 0, (np.diff(prefix) != 0) | (np.diff(part) != 0)][: len(code)])
+    offsets = pa.array(np.r_[starts, len(code)].astype(np.int32))
+    following = pc.binary_join(pa.ListArray.from_arrays(offsets, words.named(nexts)), " ")
+    # Most stripes of a task count every word once; they go without numbers.
+    once = np.maximum.reduceat(counts, starts) == 1 if len(starts) else np.empty(0, dtype=bool)
+    numbers = pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)), mask=pa.array(once))
+    columns = [pa.repeat(pa.scalar(lang), len(starts)), named(prefix[starts]), pa.array(part[starts]), following, numbers]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "part", "nexts", "counts"])
+
+
+def _word_stripes(lang: str, words: Words, _: np.ndarray | None) -> pa.RecordBatch:
     """Stripes of single words."""
-    at = np.flatnonzero(ids[:-1] > 0)
-    return _stripes(lang, lambda found: [words[i].decode() for i in found.tolist()], ids[at], ids[at + 1], words)
+    at = np.flatnonzero(words.ids[:-1] != words.end)
+    return _stripes(lang, words, words.ids[at], words.ids[at + 1], words.named)
+
 
+def _longer_stripes(lang: str, words: Words, frequent: np.ndarray) -> pa.RecordBatch:
+    """Stripes of triples whose pairs are both in the bit table.
 
-def _longer_stripes(lang: str, ids: np.ndarray, words: list[bytes], frequent: np.ndarray) -> Iterator[tuple]:
-    """Stripes of pairs and of triples whose pairs are all in the bit table."""
-    hashes = _hashes([lang.encode() + b" " + word for word in words])[ids]
+    Of the words that follow only those are named that make another such pair; the others count as an end.
+    """
+    seed = np.uint64(_hashes(pa.array([lang]))[0])
+    hashes = (words.hashes ^ seed)[words.ids]
     place = _mixed(hashes[:-1], hashes[1:])
-    pair = (ids[:-1] > 0) & (ids[1:] > 0) & ((frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-    pair = np.r_[pair, np.zeros(3, dtype=bool)]
-    ids = np.r_[ids, np.zeros(3, dtype=ids.dtype)]
-    # Only triples of two frequent pairs can be frequent; all that follows them is counted, rare words as an end.
+    known = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+    pair = np.r_[known.astype(bool) & (words.ids[:-1] != words.end) & (words.ids[1:] != words.end), np.zeros(2, dtype=bool)]
     at = np.flatnonzero(pair[:-1] & pair[1:])
+    ids = np.r_[words.ids, words.end]
     firsts, first = np.unique(ids[at] * len(words) + ids[at + 1], return_inverse=True)
     triples, triple = np.unique(first * len(words) + ids[at + 2], return_inverse=True)
 
-    def names(found: np.ndarray) -> list[str]:
+    def named(found: np.ndarray) -> pa.Array:
         begin, third = np.divmod(triples[found], len(words))
         one, two = np.divmod(firsts[begin], len(words))
-        return [b" ".join((words[a], words[b], words[c])).decode() for a, b, c in zip(one.tolist(), two.tolist(), third.tolist())]
+        return pc.binary_join_element_wise(words.named(one), words.named(two), words.named(third), " ")
 
-    return _stripes(lang, names, triple, np.where(pair[at + 2], ids[at + 3], 0), words)
+    return _stripes(lang, words, triple, np.where(pair[at + 2], ids[at + 3], words.end), named)
 
 
 def _counting(build: Callable, frequent: Callable[[], np.ndarray] | None = None):
     """The task that gathers the texts of (lang, text) rows by language and gives their stripes."""
-    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("nexts", pa.string()), ("counts", pa.list_(pa.int64()))])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent() if frequent else None
-        numbers, gathered, held = _Numbers(), {}, 0
+        gathered: dict[str, list[pa.Array]] = {}
+        held = 0
 
         def stripes() -> Iterator[pa.RecordBatch]:
-            words, rows = list(numbers), []
-            for lang, parts in gathered.items():
-                ids = np.concatenate(parts)
-                for row in build(lang, ids[ids != 1], words, table):
-                    rows.append(row)
-                    if len(rows) == 20_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                        rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            for lang in list(gathered):
+                found = build(lang, Words(gathered.pop(lang)), table)
+                yield from (found.slice(at, ROWS_AT_ONCE) for at in range(0, found.num_rows, ROWS_AT_ONCE))
 
         for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1)):
-                words = words_of(text.as_py())
-                gathered.setdefault(lang.as_py(), []).append(np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words)))
-                held += len(words)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                for lang in part.column(0).unique().to_pylist():
+                    words = words_of(part.filter(pc.equal(part.column(0), lang)).column(1))
+                    gathered.setdefault(lang, []).append(words)
+                    held += len(words)
                 if held >= WORDS_AT_ONCE:
                     yield from stripes()
-                    numbers, gathered, held = _Numbers(), {}, 0
+                    held = 0
         yield from stripes()
 
     return task
@@ -152,7 +170,9 @@ def _counting(build: Callable, frequent: Callable[[], np.ndarray] | None = None)
 def _merged(texts: DataFrame, task: Callable) -> DataFrame:
     """All stripes of ``texts``, merged: (lang, prefix, next, n)."""
     stripes = texts.mapInArrow(task, _STRIPES).repartition("lang", "prefix", "part")
-    elements = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("nexts", " ").alias("next"), F.col("counts").alias("n"))))
+    nexts = F.split("nexts", " ")
+    counted = F.zip_with(nexts, F.coalesce("counts", F.array().cast("array<int>")), lambda word, n: F.struct(word.alias("next"), F.coalesce(n, F.lit(1)).cast("long").alias("n")))
+    elements = stripes.select("lang", "prefix", "part", F.inline(counted))
     return elements.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n")).drop("part")
 
 
@@ -161,8 +181,8 @@ def _bit_table(pairs: DataFrame) -> bytes:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, first, second = (column.to_pylist() for column in batch.columns)
-            hashes = [_hashes([f"{a} {b}".encode() for a, b in zip(lang, words)]) for words in (first, second)]
+            lang, first, second = map(_hashes, batch.columns)
+            hashes = first ^ lang, second ^ lang
             yield pa.RecordBatch.from_arrays([pa.array(_mixed(*hashes).astype(np.int64))], names=["place"])
 
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)

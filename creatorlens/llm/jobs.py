@@ -12,7 +12,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creatorlens.llm import decontamination, fertility, license_scan, packing, page_text, secrets, sharding, similarity_join, token_file
+from creatorlens.llm import (
+    collocations,
+    decontamination,
+    fertility,
+    license_scan,
+    packing,
+    page_text,
+    ranked_search,
+    secrets,
+    sharding,
+    simhash,
+    similarity_join,
+    token_file,
+)
 from creatorlens.llm.common import table
 from creatorlens.session import scratch_path
 
@@ -71,3 +84,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose three-word n-grams agree by 90 percent or more."""
     return similarity_join.similar_groups(table(spark, folder, "documents"), ngram=3, percent=90)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints differ in at most four bits."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for every benchmark item and return the best ones."""
+    return ranked_search.search_texts(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the phrases of every language in the documents whose words belong together."""
+    return collocations.find_collocations(table(spark, folder, "documents"))

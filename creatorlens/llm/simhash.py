@@ -14,6 +14,7 @@ under some mask, with certainty, and only fingerprints that agree there meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,8 @@ def shingle_hashes(text: str | None, size: int = SHINGLE) -> np.ndarray:
     n = min(size, len(words))
     ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
     starts = np.r_[0, ends[:-1] + 1]
-    bounds = zip(starts[: len(words) - n + 1].tolist(), ends[n - 1 :].tolist())
-    return np.fromiter((xxh64_intdigest(joined[a:b], SEED) for a, b in bounds), dtype=np.uint64, count=len(words) - n + 1)
+    shingles = map(joined.__getitem__, map(slice, starts[: len(words) - n + 1].tolist(), ends[n - 1 :].tolist()))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), dtype=np.uint64, count=len(words) - n + 1)
 
 
 def fingerprint(hashes: np.ndarray) -> int:
