@@ -17,11 +17,25 @@ from creatorlens.session import storage_root
 # Rows of up to some 50 bytes: 50 MB in each executor.
 MOST_BROADCAST_ROWS = 1_000_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
 
 def persisted(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the cluster's shared checkpoint folder."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, into the cluster's shared checkpoint folder.
+
+    Meanwhile, rows travel to Python workers in batches of ``BATCH_ROWS`` at
+    most. Whole texts are large, and every batch is held several times over.
+    """
+    spark = df.sparkSession
+    storage_root(spark)
+    before = spark.conf.get(BATCH_SETTING)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def bounded(df: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:

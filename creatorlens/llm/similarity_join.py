@@ -41,7 +41,7 @@ BLOCK_BYTES = 8_000_000
 PART_BYTES = 4_000_000
 # Pairs compared at once within a task.
 CHUNK = 100_000
-MAX_STORED_WORDS = 200_000
+MAX_STORED_WORDS = 100_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 

@@ -20,7 +20,7 @@ from functools import lru_cache
 
 # White space as the vocabularies define it (the Unicode White_Space property).
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-MAX_STORED_CHUNKS = 800_000
+MAX_STORED_CHUNKS = 250_000
 ID_BYTES = 4
 
 # A Latin word, perhaps after one space and before plain punctuation. The capital dotted I (U+0130) is left
