@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
 from creatorlens.operators.versions import write_new_version
-from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, payments, rfm, views
+from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, history, investment, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.session import scratch_path
@@ -147,6 +147,28 @@ def campaign_payment_status(spark, folder):
     return payments.campaign_payment_status(wh.clean("campaigns"), wh.clean("payments"))
 
 
+# Investment with budgets counted once, and reports on change over time.
+
+def segment_performance_cube(spark, folder):
+    return investment.segment_performance_cube(executive_view(spark, folder))
+
+
+def campaign_roi_by_month(spark, folder):
+    return investment.campaign_roi_by_month(executive_view(spark, folder))
+
+
+def campaign_spend_efficiency(spark, folder):
+    return investment.campaign_spend_efficiency(executive_view(spark, folder))
+
+
+def brand_cohort_retention(spark, folder):
+    return history.brand_cohort_retention(warehouse(spark, folder).clean("campaigns"))
+
+
+def revenue_restatement_by_arrival(spark, folder):
+    return history.revenue_restatement(parse_performance(warehouse(spark, folder).raw("campaign_performance")))
+
+
 # Audits.
 
 def table_row_counts(spark, folder):
