@@ -78,6 +78,13 @@ def clean_payments(spark, folder):
     return _clean_and_export(spark, folder, "payments", "payments_cleaned")
 
 
+def warehouse_from_csv(spark, folder):
+    """The executive view over five headed CSV exports; all five clean tables are written on the way."""
+    exports = Warehouse.from_csv(spark, folder)
+    exports.clean_tables()
+    return exports.executive_view()
+
+
 def performance_latest_version(spark, folder):
     """Each performance_id at its most recently arrived version, parsed but not flagged.
 

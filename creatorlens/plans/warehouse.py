@@ -18,7 +18,7 @@ from creatorlens.operators import cleaning
 from creatorlens.plans import views
 from creatorlens.schemas import RAW_TABLES
 from creatorlens.session import application_id, scratch_path
-from creatorlens.sources import folder_version, read_raw, write_parquet
+from creatorlens.sources import folder_version, read_raw, read_raw_csv, write_parquet
 
 _OPEN: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
 _OPEN_LOCK = threading.Lock()
@@ -57,6 +57,11 @@ class Warehouse:
                 _OPEN[key] = version, cls(spark, folder=folder.rstrip("/"))
             return _OPEN[key][1]
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """The warehouse over headed CSV exports, ``<folder>/<table>.csv`` each; columns are matched by name."""
+        return cls(spark, {table: read_raw_csv(spark, f"{folder.rstrip('/')}/{table}.csv", table) for table in RAW_TABLES})
+
     def raw(self, table: str) -> DataFrame:
         with self._lock:
             if table not in self._raw:

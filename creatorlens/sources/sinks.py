@@ -20,10 +20,13 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     Dates are written as yyyy-MM-dd and timestamps in ISO form, and text keeps
     its leading and trailing spaces, so the export reads back with the same
     values (a NULL is an empty field, an empty text a quoted empty field).
+    Quotation marks inside text are doubled, as spreadsheets and databases
+    expect, and fields with line breaks are quoted.
     """
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")

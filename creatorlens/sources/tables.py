@@ -37,14 +37,15 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_raw_parquet(spark, folder, name) for name in RAW_TABLES}
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV export, matching columns by their names in the header.
 
     Text columns keep values such as '12.0' or '2023-02-30' for the cleaning
     step, which parses them under its own rules. In typed columns the missing
-    markers, and text that does not parse, become NULL. ``multi_line`` allows
-    quoted fields with line breaks, but then each file is read by a single
-    task, so it is off by default and large exports stay splittable.
+    markers, and text that does not parse, become NULL. Quoted fields may hold
+    line breaks, so each file is read by a single task; export large tables as
+    several files. Where no field has a line break, ``multi_line=False`` lets
+    Spark split the files.
     """
     df = spark.read.csv(path, header=True, mode="PERMISSIVE", multiLine=multi_line, escape='"')
     typed = {

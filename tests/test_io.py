@@ -46,3 +46,22 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert "top_campaigns" in job_names() and "dashboard_refresh" in job_names()
     assert main(["run", "top_campaigns", "--input", str(data_dir / "sf0.001"), "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_text_survives_a_csv_round_trip(spark, tmp_path):
+    from creatorlens.plans.warehouse import Warehouse
+    from creatorlens.schemas import RAW_SCHEMAS
+
+    names = ['say "hi", ok', "two\nlines", "cr\r\nlf", "back\\slash\\", '\\"', " outer ", "Ünïcode", '"', None]
+    rows = [(f"BR_{i}", name, "Food", "Pune", None, "2024-01-02") for i, name in enumerate(names)]
+    for table, schema in RAW_SCHEMAS.items():
+        raw = spark.createDataFrame(rows if table == "brands" else [], schema)
+        export_csv(raw.select(*reversed(raw.columns)), f"{tmp_path}/{table}.csv")
+    exports = Warehouse.from_csv(spark, str(tmp_path))
+    assert {r.brand_id: r.brand_name for r in exports.clean("brands").collect()} == {row[0]: row[1] for row in rows}
+    assert exports.executive_view().count() == 0
+    import csv
+    import glob
+
+    read = [row for path in glob.glob(f"{tmp_path}/brands.csv/*.csv") for row in csv.DictReader(open(path, newline="", encoding="utf-8"))]
+    assert {row["brand_name"] for row in read} == {name or "" for name in names}

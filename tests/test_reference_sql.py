@@ -17,7 +17,7 @@ WITH_SQL = [name for name in JOB_NAMES if reference_sql(name) is not None]
 
 def test_every_exact_job_has_reference_sql():
     without = set(JOB_NAMES) - set(WITH_SQL)
-    assert without == {"approx_engagement_median", "approx_platform_influencer_counts", "dashboard_refresh"}
+    assert without == {"approx_engagement_median", "approx_platform_influencer_counts", "dashboard_refresh", "warehouse_from_csv"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
