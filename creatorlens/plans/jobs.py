@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
-from creatorlens.operators.versions import write_new_version
+from creatorlens.operators.versions import VersionedTable
 from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, history, investment, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.session import scratch_path
 from creatorlens.sources import export_csv
 
+# The session setting that names the folder of the current performance table.
+PERFORMANCE_TABLE = "creatorlens.performance.table"
+
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.for_folder(spark, folder)
@@ -88,11 +91,16 @@ def warehouse_from_csv(spark, folder):
 def performance_latest_version(spark, folder):
     """Each performance_id at its most recently arrived version, parsed but not flagged.
 
-    The parsed feed is upserted into the current performance table, written as
-    a new version under the shared storage folder, and that version is returned.
+    The parsed feed is merged into the current performance table, which is
+    then returned. The session setting ``PERFORMANCE_TABLE`` names that
+    table's folder, so that the next run goes on with it; without it, every
+    call starts a new table under the shared storage folder.
     """
     parsed = parse_performance(warehouse(spark, folder).raw("campaign_performance"))
-    return write_new_version(spark, parsed, "performance_id", "ingested_at", scratch_path(spark, "performance-current"))
+    path = spark.conf.get(PERFORMANCE_TABLE, None) or scratch_path(spark, "performance-current")
+    table = VersionedTable(spark, path, parsed.schema, "performance_id", "ingested_at")
+    table.merge(parsed)
+    return table.read()
 
 
 # RFM segmentation.
