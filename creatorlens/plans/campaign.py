@@ -137,11 +137,11 @@ def profit_reliability_index(view: DataFrame) -> DataFrame:
 def optimization_scores(view: DataFrame) -> DataFrame:
     """Per record, conversion rate times return ratio (both as rounded in the view), best first.
 
-    Very many records share a score, so a hash of the record orders them
+    Very many records share a score, so a hash of their id orders them
     further and lets the sort deal them out over its tasks.
     """
     product = _two_places("conversion_rate_pct") * _two_places("roi_ratio")
-    scored = view.select("campaign_id", F.round(product, 2).cast("double").alias("optimization_score"), F.xxhash64(*view.columns).alias("spread"))
+    scored = view.select("campaign_id", F.round(product, 2).cast("double").alias("optimization_score"), F.xxhash64("performance_id").alias("spread"))
     return scored.orderBy(F.col("optimization_score").desc_nulls_last(), "spread").drop("spread")
 
 
