@@ -12,8 +12,9 @@ Then:
    leaves of an R-tree. The sum of coordinate minima bounds the overlap of
    two sets, and that of two leaves' corners bounds the overlap of any sets
    in them, so most pairs are dismissed without looking at an n-gram.
-3. The n-gram sets of those that are left are sent to where they meet and
-   checked there. Only links between sets not yet connected leave a task, so
+3. The texts of those that are left are sent to where they meet, and their
+   n-gram sets are made again and checked there. Texts compress well on the
+   way, sets of hashes do not. Only links between sets not yet connected leave a task, so
    its output grows with the number of sets, not of pairs.
 
 Links are then merged into connected components.
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ DIMENSIONS = 256
 LEAF = 16
 # A meeting place of more sets than this is worked on in blocks, each with each.
 BLOCK = 1024
-# So is one whose n-gram sets take more bytes than this.
+# So is one whose texts or n-gram sets take more bytes than this.
 BLOCK_BYTES = 8_000_000
 # Meeting places are read in tables of about this size.
 PART_BYTES = 4_000_000
@@ -218,12 +220,12 @@ def known_near(team: pa.Array) -> np.ndarray:
     return team.is_null().to_numpy(zero_copy_only=False)
 
 
-def _meetings(percent: int):
+def _meetings(percent: int, ngram: int):
     """The task that turns sorted rows of meeting places into sets in question or links.
 
     Rows hold (key, block, other, side, doc_id, size, counts, team) and give
     (key, doc_id) of every set that may link with another one there. With the
-    n-gram sets as one more column they give links. Two sets of one team can
+    texts as one more column they give links. Two sets of one team can
     tell each other nothing new.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -259,7 +261,12 @@ def _meetings(percent: int):
         new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
         starts = np.flatnonzero(new)
         lengths = np.diff(np.r_[starts, len(key)])
-        sets = table.column("ngrams").to_pylist() if "ngrams" in table.column_names else None
+        sets = None
+        if "text" in table.column_names:
+            texts = table.column("text").to_pylist()
+            made = {text: ngram_set(text, ngram).tobytes() for text in set(texts)}
+            sets = [made[text] for text in texts]
+            del texts, made
         team = table.column("team").combine_chunks()
         large = lengths > (LEAF if sets is None else 0)
         rows = np.flatnonzero(np.repeat(~large, lengths))
@@ -271,8 +278,12 @@ def _meetings(percent: int):
             for a, b in tree_pairs(points[part], sizes[part], percent):
                 yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
 
+    def weigh(batch: pa.RecordBatch) -> np.ndarray:
+        weight = 8 * batch.column(5).to_numpy() + 2 * DIMENSIONS
+        return np.maximum(weight, pc.binary_length(batch.column("text")).to_numpy()) if "text" in batch.schema.names else weight
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 3, lambda batch: 8 * batch.column(5).to_numpy() + 2 * DIMENSIONS, PART_BYTES):
+        for table in whole_groups(batches, 3, weigh, PART_BYTES):
             yield from filter(None, work(table))
 
     return task
@@ -290,12 +301,12 @@ def meeting_places(sets: DataFrame) -> DataFrame:
     return keys.join(shared, "shared_key").select("key", "doc_id").distinct()
 
 
-def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def meet(places: DataFrame, sets: DataFrame, percent: int, ngram: int, texts: DataFrame | None = None) -> DataFrame:
     """Compare the sets that meet in ``places`` (key, doc_id).
 
-    ``sets`` gives their doc_id, size and counts; the result then has (a, b)
-    for the key and doc_id of every set that may link with another. If it has
-    their ``ngrams`` too, the result has links between doc_ids.
+    ``sets`` gives their doc_id, size, n_bytes and counts; the result then has
+    (a, b) for the key and doc_id of every set that may link with another.
+    With their ``texts`` (doc_id, text) the result has links between doc_ids.
 
     A large place is cut into blocks, and sets are compared within their block
     first. That settles nearly all of a family of near copies. Only sets that
@@ -303,19 +314,21 @@ def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks, so the work does not grow with the square of the family.
     """
     places = persisted(places)
-    about = [name for name in ("size", "counts", "ngrams") if name in sets.columns]
+    about = ["size", "counts"]
     blocks = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK))
     measured = places
-    if "ngrams" in about:
-        measured = places.join(sets.select("doc_id", "size"), "doc_id")
-        blocks = F.greatest(blocks, F.ceil(8 * F.sum("size") / F.lit(BLOCK_BYTES)))
+    if texts is not None:
+        measured = places.join(sets.select("doc_id", "size", "n_bytes"), "doc_id")
+        blocks = F.greatest(blocks, F.ceil(F.sum(F.greatest(8 * F.col("size"), "n_bytes")) / F.lit(BLOCK_BYTES)))
+        sets = sets.join(texts, "doc_id")
+        about.append("text")
     # Written, so that the join with it can split a place with very many members.
     sizes = persisted(measured.groupBy("key").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("members")))
 
     def compare(cells: DataFrame) -> DataFrame:
         rows = cells.join(sets.select("doc_id", *about), "doc_id").select("key", "block", "other", "side", "doc_id", *about, "team")
         placed = rows.repartition("key", "block", "other").sortWithinPartitions("key", "block", "other")
-        return placed.mapInArrow(_meetings(percent), "a long, b long").distinct()
+        return placed.mapInArrow(_meetings(percent, ngram), "a long, b long").distinct()
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     # No set has a team yet, so everyone in a block meets everyone else there.
@@ -328,7 +341,7 @@ def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return found
     found = persisted(found)
     rest = places.join(large, "key")
-    if "ngrams" in about:
+    if texts is not None:
         connected = connected_components(found).select(F.col("node").alias("doc_id"), "component")
         teams = rest.join(connected, "doc_id", "left").withColumn("team", F.coalesce("component", "doc_id"))
     else:
@@ -337,19 +350,13 @@ def meet(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found.unionByName(compare(cells_still_apart(persisted(teams.select("key", "doc_id", "blocks", "members", "team"))))).distinct()
 
 
-def ngram_sets(docs: DataFrame, doc_ids: DataFrame, ngram: int) -> DataFrame:
-    """The n-gram sets of the listed documents, made again from their texts."""
-    listed = bounded(persisted(doc_ids.distinct()))
-    texts = docs.join(listed, "doc_id").select("doc_id", "text")
-    return persisted(map_rows(texts, lambda row: [(row[0], ngram_set(row[1], ngram).tobytes())], "doc_id long, ngrams binary"))
-
-
 def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs`` (doc_id, text), as the smallest doc_id that links lead to.
 
     Texts link when ``percent`` or more of their joint ``ngram``-word n-grams
     are common to both. NULL texts and texts without words have no n-gram and
     are alone in their group. Rows that repeat a doc_id are one document.
+    ``docs`` is read up to three times, so it should be a stored table.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -358,20 +365,20 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
 
         ngrams = ngram_set(row[1], ngram)
         if not len(ngrams):
-            return [(row[0], 0, None, [], None)]
+            return [(row[0], 0, 0, None, [], None)]
         counts = group_counts(ngrams)
         # Counts take 16 bits. The point of a text too long for them rules nothing out.
         counts = (counts if counts.max() < 65535 else np.full(DIMENSIONS, 65535)).astype("<u2").tobytes()
-        return [(row[0], len(ngrams), xxh3_128_digest(ngrams.tobytes()), meeting_keys(ngrams, percent).tolist(), counts)]
+        return [(row[0], len(ngrams), len(row[1].encode()), xxh3_128_digest(ngrams.tobytes()), meeting_keys(ngrams, percent).tolist(), counts)]
 
-    sets = persisted(map_rows(texts, features, "doc_id long, size long, content binary, keys array<long>, counts binary"))
+    sets = persisted(map_rows(texts, features, "doc_id long, size long, n_bytes long, content binary, keys array<long>, counts binary"))
     # Persisted, so that the join below can split a content that very many documents share.
     equal = persisted(sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id")))
     named = sets.select("doc_id", "size", "content").join(equal, "content", "left")
     first = sets.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    near = persisted(meet(meeting_places(first), first, percent).select(F.col("a").alias("key"), F.col("b").alias("doc_id")))
-    ngrams = ngram_sets(texts, near.select("doc_id"), ngram)
-    links = meet(near, first.select("doc_id", "size", "counts").join(ngrams, "doc_id"), percent)
+    near = persisted(meet(meeting_places(first), first, percent, ngram).select(F.col("a").alias("key"), F.col("b").alias("doc_id")))
+    near_texts = texts.join(bounded(persisted(near.select("doc_id").distinct())), "doc_id")
+    links = meet(near, first, percent, ngram, near_texts)
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return named.join(groups, "first_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")
