@@ -44,6 +44,9 @@ PART_BYTES = 4_000_000
 # Pairs compared at once within a task.
 CHUNK = 100_000
 MAX_STORED_WORDS = 100_000
+# The bit table of shared keys takes 8 MB, whatever the size of the corpus.
+TABLE_BITS = 1 << 26
+CHUNK_BYTES = 1 << 13
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -289,16 +292,53 @@ def _meetings(percent: int, ngram: int):
     return task
 
 
+def key_marks(keys: DataFrame) -> bytes:
+    """A table of ``TABLE_BITS`` bits with a mark for each of the ``keys`` (one column of longs).
+
+    Every part of the table is made by one task, so the driver receives no more than the table.
+    """
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
+        for batch in batches:
+            place = batch.column(0).to_numpy()
+            np.bitwise_or.at(table, place >> 3, (1 << (place & 7)).astype(np.uint8))
+        table = table.reshape(-1, CHUNK_BYTES)
+        for part in np.flatnonzero(table.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([table[part].tobytes()])], names=["part", "marks"])
+
+    place = keys.select(F.col(keys.columns[0]).bitwiseAND(F.lit(TABLE_BITS - 1)).alias("place"))
+    table = bytearray(TABLE_BITS // 8)
+    for part, marks in place.repartition(F.shiftright("place", 16)).mapInArrow(parts, "part long, marks binary").collect():
+        table[part * CHUNK_BYTES : (part + 1) * CHUNK_BYTES] = marks
+    return bytes(table)
+
+
 def meeting_places(sets: DataFrame) -> DataFrame:
     """Where ``sets`` (doc_id, keys) with a common key meet, as (key, doc_id).
 
     Near copies have many keys in common. All keys whose smallest doc_id is
     the same make up one place, so that two sets meet a few times at most.
+    Most keys belong to a single set. A bit table keeps nearly all of those
+    out of the join; in a corpus so large that the table fills up, the join
+    drops them.
     """
     keys = sets.select(F.explode("keys").alias("shared_key"), "doc_id")
     # Written, so that the join can split a key that very many sets have.
     shared = persisted(keys.groupBy("shared_key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("key")).where("n > 1").drop("n"))
-    return keys.join(shared, "shared_key").select("key", "doc_id").distinct()
+    marks = sets.sparkSession.sparkContext.broadcast(key_marks(shared.select("shared_key")))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(marks.value, dtype=np.uint8)
+        for batch in batches:
+            key = batch.column(1).flatten().to_numpy()
+            place = key & (TABLE_BITS - 1)
+            known = np.flatnonzero(table[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            owner = pc.list_parent_indices(batch.column(1)).take(pa.array(known))
+            yield pa.RecordBatch.from_arrays([pa.array(key[known]), batch.column(0).take(owner)], names=["shared_key", "doc_id"])
+
+    likely = sets.select("doc_id", "keys").mapInArrow(marked, "shared_key long, doc_id long")
+    return likely.join(shared, "shared_key").select("key", "doc_id").distinct()
 
 
 def meet(places: DataFrame, sets: DataFrame, percent: int, ngram: int, texts: DataFrame | None = None) -> DataFrame:
