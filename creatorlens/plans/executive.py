@@ -139,7 +139,10 @@ def revenue_coverage_index(view: DataFrame) -> DataFrame:
 
 
 def business_scalability_score(view: DataFrame) -> DataFrame:
-    counts = view.agg(
+    # Counting three columns copies every row three times, so records shrink to one row per partnership first.
+    # Without the filter on its count, the optimizer drops that step as redundant.
+    partnerships = view.groupBy("brand_id", "influencer_id", "campaign_id").count().where("count > 0")
+    counts = partnerships.agg(
         F.count_distinct("brand_id").alias("nb"),
         F.count_distinct("influencer_id").alias("ni"),
         F.count_distinct("campaign_id").alias("nc"),
