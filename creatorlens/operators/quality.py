@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions import blank_to_null, does_not_fit
+from creatorlens.functions import blank_to_null, does_not_fit, parse_date
+from creatorlens.functions.parsing import NUMERAL_PATTERN
 from creatorlens.schemas import DECLARED_LENGTHS, FOREIGN_KEYS, PERFORMANCE_METRICS, PRIMARY_KEYS
 
 # Columns whose absence makes a row useless to the reports.
@@ -36,6 +37,14 @@ PARSED_NUMBERS = {
     "payments": {"amount_paid": (2, "decimal(12,2)")},
 }
 
+# Dates that arrive as text.
+PARSED_DATES = {
+    "brands": ("onboard_date",),
+    "campaigns": ("campaign_start_date", "campaign_end_date"),
+    "campaign_performance": ("date",),
+    "payments": ("payment_date",),
+}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -170,3 +179,23 @@ def oversized_numbers(raw: dict[str, DataFrame]) -> DataFrame:
         rows = raw[name].select(F.col(PRIMARY_KEYS[name]).alias("row_id"), F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
         frames.append(rows.select(F.lit(name).alias("table_name"), "row_id", "column_name", "value"))
     return _union(frames)
+
+
+def rejected_values(raw: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, record_id, column_name, raw_value, reason, occurrences) for every date or number that cleaning replaces.
+
+    Missing values aren't listed. Each table is read once, and only the
+    rejected values are shuffled, counted per task first.
+    """
+    frames = []
+    for name, df in raw.items():
+        reasons = {c: F.when(parse_date(c).isNull(), F.lit("not a date")) for c in PARSED_DATES.get(name, ())}
+        for c, target in PARSED_NUMBERS.get(name, {}).items():
+            reasons[c] = F.when(~F.col(c).rlike(NUMERAL_PATTERN), F.lit("not a number")).when(does_not_fit(c, *target), F.lit("out of range"))
+        found = [
+            F.when(blank_to_null(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), reason.alias("reason")))
+            for c, reason in reasons.items()
+        ]
+        rejected = F.filter(F.array(*found), lambda x: x["reason"].isNotNull())
+        frames.append(df.select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("record_id"), F.inline(rejected)))
+    return _union(frames).groupBy("table_name", "record_id", "column_name", "raw_value", "reason").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -1,6 +1,6 @@
 """DuckDB reference SQL of the data-quality audits (see ``creatorlens.plans.views_sql``)."""
 
-from creatorlens.plans.sqltext import nz
+from creatorlens.plans.sqltext import nz, pdate, pnum
 from creatorlens.plans.views_sql import with_views
 from creatorlens.schemas import CLEAN_SCHEMAS, DECLARED_LENGTHS, FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS
 
@@ -112,3 +112,15 @@ OVERSIZED_NUMBERS = " UNION ALL ".join(
     f"AND abs(TRY_CAST({column} AS DOUBLE)) >= {least}"
     for table, key, column, least in _TOO_LARGE
 )
+
+_DATES = [
+    ("brands", "brand_id", "onboard_date"), ("campaigns", "campaign_id", "campaign_start_date"), ("campaigns", "campaign_id", "campaign_end_date"),
+    ("campaign_performance", "performance_id", "date"), ("payments", "payment_id", "payment_date"),
+]
+
+REJECTED_VALUES_AUDIT = "SELECT *, count(*) AS occurrences FROM (" + " UNION ALL ".join(
+    [f"SELECT '{table}' AS table_name, {key} AS record_id, '{c}' AS column_name, {c} AS raw_value, 'not a date' AS reason "
+     f"FROM {table} WHERE {nz(c)} IS NOT NULL AND {pdate(c)} IS NULL" for table, key, c in _DATES]
+    + [f"SELECT '{table}', {key}, '{c}', {c}, CASE WHEN {pnum(c)} IS NULL THEN 'not a number' ELSE 'out of range' END "
+       f"FROM {table} WHERE {nz(c)} IS NOT NULL AND ({pnum(c)} IS NULL OR abs({pnum(c)}) >= {least})" for table, key, c, least in _TOO_LARGE]
+) + ") r GROUP BY ALL"

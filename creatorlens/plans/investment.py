@@ -90,3 +90,30 @@ def campaign_spend_efficiency(view: DataFrame) -> DataFrame:
         cost("clicks").alias("cost_per_click"), cost("engagement").alias("cost_per_engagement"),
         cost("conversions").alias("cost_per_conversion"), roi_pct().alias("roi_pct"),
     )
+
+
+def spend_reallocation_plan(view: DataFrame, change_pct: int = 20) -> DataFrame:
+    """How each brand should share the same spend among its platforms to earn the most.
+
+    Every platform keeps what it can't lose, ``100 - change_pct`` percent of
+    its investment. The rest goes to the platforms with the best return first,
+    each up to ``100 + change_pct`` percent. Platforms are compared in lower
+    case; amounts stay decimal up to the end, so plans add up exactly.
+    """
+    pairs = view.groupBy("brand_id", F.lower("platform").alias("platform"), "campaign_id", BUD).agg(F.sum("revenue_generated").alias("revenue"))
+    groups = pairs.groupBy("brand_id", "platform").agg(
+        F.sum(BUD).cast("decimal(28,2)").alias("investment"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue")
+    ).where("investment > 0")
+    # In hundredths, equal returns give equal doubles. A brand has one row per platform here.
+    returns = groups.withColumn("return_per_unit", (100 * F.col("revenue")).cast("double") / (100 * F.col("investment")).cast("double"))
+    brand = Window.partitionBy("brand_id")
+    best_first = brand.orderBy(F.col("return_per_unit").desc(), F.col("platform").asc_nulls_last())
+    earlier = F.coalesce(F.sum("investment").over(best_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # A hundred times the amount that this platform may add to what it keeps.
+    left = change_pct * F.sum("investment").over(brand) - 2 * change_pct * earlier
+    added = F.greatest(F.lit(0), F.least(left, 2 * change_pct * F.col("investment")))
+    planned = ((100 - change_pct) * F.col("investment") + added).cast("double") / 100
+    return returns.withColumn("planned_investment", planned).select(
+        "brand_id", "platform", F.col("investment").cast("double"), F.col("revenue").cast("double"), "return_per_unit", "planned_investment",
+        (F.col("return_per_unit") * F.col("planned_investment")).alias("expected_revenue"),
+    )

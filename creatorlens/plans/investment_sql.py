@@ -50,3 +50,16 @@ REVENUE_RESTATEMENT_BY_ARRIVAL = with_views(
     "CAST(sum(change) AS DECIMAL(22,2)) AS revenue_change FROM e GROUP BY ALL) "
     "SELECT *, CAST(sum(revenue_change) OVER (PARTITION BY month ORDER BY arrival_month) AS DECIMAL(22,2)) AS known_revenue FROM g"
 )
+SPEND_REALLOCATION_PLAN = with_views(
+    ", b AS (SELECT brand_id, p, CAST(sum(campaign_budget) AS DOUBLE) AS investment FROM "
+    "(SELECT DISTINCT brand_id, lower(platform) AS p, campaign_id, campaign_budget FROM v_exec) d GROUP BY ALL HAVING sum(campaign_budget) > 0), "
+    "g AS (SELECT b.brand_id, b.p AS platform, investment, CAST(sum(revenue_generated) AS DOUBLE) AS revenue FROM b JOIN v_exec v "
+    "ON v.brand_id IS NOT DISTINCT FROM b.brand_id AND lower(v.platform) IS NOT DISTINCT FROM b.p GROUP BY ALL), "
+    "r AS (SELECT *, round(100 * revenue) / round(100 * investment) AS return_per_unit FROM g), "
+    # The part of the brand's spend that better platforms took decides between the most, the least and what is left.
+    "w AS (SELECT *, sum(investment) OVER (PARTITION BY brand_id) AS total, sum(investment) OVER (PARTITION BY brand_id "
+    "ORDER BY return_per_unit DESC, platform NULLS LAST ROWS UNBOUNDED PRECEDING) AS so_far FROM r), "
+    "a AS (SELECT *, CASE WHEN 2 * so_far <= total THEN 1.2 * investment WHEN 2 * (so_far - investment) >= total THEN 0.8 * investment "
+    "ELSE total - 1.2 * (so_far - investment) - 0.8 * (total - so_far) END AS planned_investment FROM w) "
+    "SELECT brand_id, platform, investment, revenue, return_per_unit, planned_investment, return_per_unit * planned_investment AS expected_revenue FROM a"
+)

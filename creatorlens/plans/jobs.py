@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
 from creatorlens.operators.versions import VersionedTable
-from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, history, investment, payments, rfm, views
+from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, history, investment, loading, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
+from creatorlens.schemas import RAW_TABLES
 from creatorlens.session import scratch_path
 from creatorlens.sources import export_csv
 
@@ -88,6 +89,11 @@ def warehouse_from_csv(spark, folder):
     return exports.executive_view()
 
 
+def load_declared_warehouse(spark, folder):
+    """What the load into the declared schema rejected; accepted and rejected rows are written under the shared storage folder."""
+    return loading.quarantine_report(loading.load_tables(warehouse(spark, folder).clean_tables(), scratch_path(spark, "declared")))
+
+
 def performance_latest_version(spark, folder):
     """Each performance_id at its most recently arrived version, parsed but not flagged.
 
@@ -111,6 +117,10 @@ def rfm_campaign_segments(spark, folder):
     return result
 
 
+def rfm_campaign_segments_by_basis(spark, folder):
+    return rfm.rfm_segments_by_basis(warehouse(spark, folder).clean("campaign_performance"), "campaign_id")
+
+
 def rfm_brand_segments(spark, folder):
     result = rfm.rfm_segments(executive_view(spark, folder), "brand_id")
     export(result, "rfm_brands")
@@ -176,6 +186,10 @@ def campaign_spend_efficiency(spark, folder):
     return investment.campaign_spend_efficiency(executive_view(spark, folder))
 
 
+def spend_reallocation_plan(spark, folder):
+    return investment.spend_reallocation_plan(executive_view(spark, folder))
+
+
 def brand_cohort_retention(spark, folder):
     return history.brand_cohort_retention(warehouse(spark, folder).clean("campaigns"))
 
@@ -260,6 +274,10 @@ def constraint_audit(spark, folder):
     return quality.constraint_audit(warehouse(spark, folder).clean_tables())
 
 
+def rejected_values_audit(spark, folder):
+    return quality.rejected_values({name: warehouse(spark, folder).raw(name) for name in RAW_TABLES})
+
+
 def oversized_numbers(spark, folder):
     return quality.oversized_numbers({name: warehouse(spark, folder).raw(name) for name in quality.PARSED_NUMBERS})
 

@@ -29,3 +29,25 @@ def rfm_sql(source: str, key: str) -> str:
 RFM_CAMPAIGN_SEGMENTS = rfm_sql("c_performance", "campaign_id")
 RFM_BRAND_SEGMENTS = rfm_sql("v_exec", "brand_id")
 RFM_INFLUENCER_SEGMENTS = rfm_sql("v_exec", "influencer_id")
+
+
+def _segment(m: str) -> str:
+    return (
+        f"CASE WHEN R_Score >= 4 AND F_Score >= 4 AND {m} >= 4 THEN 'Champions' WHEN F_Score >= 4 AND {m} >= 4 THEN 'Loyal Customers' "
+        "WHEN R_Score >= 4 THEN 'Recent Customers' WHEN R_Score <= 2 AND F_Score >= 3 THEN 'At Risk' ELSE 'Others' END"
+    )
+
+
+RFM_CAMPAIGN_SEGMENTS_BY_BASIS = with_views(
+    ", m AS (SELECT campaign_id, CAST((SELECT max(date) + 1 FROM c_performance) - max(date) AS BIGINT) AS Recency, "
+    "CAST(count(performance_id) AS BIGINT) AS Frequency, "
+    "CAST(coalesce(sum(revenue_generated) FILTER (revenue_generated >= 0), 0) AS DECIMAL(22,2)) AS Monetary_Gross, "
+    "CAST(coalesce(-sum(revenue_generated) FILTER (revenue_generated < 0), 0) AS DECIMAL(22,2)) AS Refunds "
+    "FROM c_performance WHERE campaign_id IS NOT NULL GROUP BY campaign_id HAVING max(date) IS NOT NULL), "
+    "r AS (SELECT *, row_number() OVER (ORDER BY Recency DESC, campaign_id) AS rr, row_number() OVER (ORDER BY Frequency, campaign_id) AS fr, "
+    "row_number() OVER (ORDER BY Monetary_Gross, campaign_id) AS gr, row_number() OVER (ORDER BY Monetary_Gross - Refunds, campaign_id) AS nr, "
+    "count(*) OVER () AS n FROM m), "
+    "s AS (SELECT campaign_id, Recency, Frequency, Monetary_Gross, Refunds, CAST(Monetary_Gross - Refunds AS DECIMAL(22,2)) AS Monetary_Net, "
+    f"{_score('rr')} AS R_Score, {_score('fr')} AS F_Score, {_score('gr')} AS M_Score_Gross, {_score('nr')} AS M_Score_Net FROM r) "
+    f"SELECT *, {_segment('M_Score_Gross')} AS Segment_Gross, {_segment('M_Score_Net')} AS Segment_Net FROM s"
+)

@@ -19,12 +19,13 @@ from creatorlens.plans import (
     executive_sql,
     growth_sql,
     investment_sql,
+    loading_sql,
     rfm_sql,
     views_sql,
 )
 from creatorlens.operators import quality_sql
 
-SQL_MODULES = (views_sql, executive_sql, campaign_sql, brand_sql, audience_sql, growth_sql, investment_sql, corrections_sql, rfm_sql, quality_sql)
+SQL_MODULES = (views_sql, executive_sql, campaign_sql, brand_sql, audience_sql, growth_sql, investment_sql, loading_sql, corrections_sql, rfm_sql, quality_sql)
 
 
 def reference_sql(name: str) -> str | None:

@@ -72,3 +72,18 @@ def test_corrections_move_revenue_between_months(spark):
         ("2024-01", "2024-02"): (1, 0, 10.0, 10.0), ("2024-01", "2024-03"): (0, 0, -10.0, 0.0),
         ("2024-02", "2024-03"): (0, 1, 15.0, 15.0), (None, "2024-02"): (1, 0, 1.0, 1.0),
     }
+
+
+def test_spend_moves_to_the_platforms_with_the_best_return(spark):
+    rows = [
+        ("x", "Tube", "A", 100, 300), ("x", "tube", "A", 100, 100), ("x", "Gram", "B", 100, 100), ("x", None, "C", 300, 300),
+        ("y", "Gram", "D", 70, -5), ("z", "Gram", "E", None, 9), ("z", "Tube", "F", 0, 9),
+    ]
+    table = spark.createDataFrame([(*r[:3], None if r[3] is None else Decimal(r[3]), Decimal(r[4])) for r in rows],
+                                  "brand_id string, platform string, campaign_id string, campaign_budget decimal(12,2), revenue_generated decimal(12,2)")
+    found = {(r.brand_id, r.platform): (r.investment, r.revenue, r.planned_investment, r.expected_revenue) for r in investment.spend_reallocation_plan(table).collect()}
+    # Tube takes all it may, Gram comes before the missing platform at the same return.
+    assert found == {
+        ("x", "tube"): (100.0, 400.0, 120.0, 480.0), ("x", "gram"): (100.0, 100.0, 120.0, 120.0), ("x", None): (300.0, 300.0, 260.0, 260.0),
+        ("y", "gram"): (70.0, -5.0, 70.0, pytest.approx(-5)),
+    }

@@ -94,3 +94,13 @@ def test_column_profile_types_and_fill(clean):
     assert profile[("influencers", "engagement_rate")] == ("decimal(5,2)", 2, 2)
     assert profile[("campaign_performance", "ingested_at")] == ("timestamp", 4, 4)
     assert profile[("campaigns", "campaign_budget")] == ("decimal(12,2)", 4, 5)
+
+
+def test_rejected_values_name_their_reason(spark):
+    rows = [("p1", "2024-02-30", "12"), ("p1", "2024-02-30", "12"), ("p2", "", "1,5"), ("p3", None, "1e12"), (None, "2024-02-29", "nan")]
+    payments = spark.createDataFrame(rows, "payment_id string, payment_date string, amount_paid string")
+    assert {tuple(r) for r in quality.rejected_values({"payments": payments}).collect()} == {
+        ("payments", "p1", "payment_date", "2024-02-30", "not a date", 2),
+        ("payments", "p2", "amount_paid", "1,5", "not a number", 1),
+        ("payments", "p3", "amount_paid", "1e12", "out of range", 1),
+    }
