@@ -12,6 +12,7 @@ class, id or role says so and they hold the article itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.common import map_rows
 
-# A comment, or a tag with its name and attributes. Quoted attribute values may hold ">".
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+# A comment, or a tag with its name and attributes. Quoted attribute values may hold ">". What never closes runs to the
+# end of the page, as in browsers; so no character is tried again for a later tag.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -38,6 +40,9 @@ CLOSES_PARAGRAPH = frozenset(
     "header hr main menu nav ol p pre section table ul".split()
 )
 ITEMS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
+# Elements that a later tag may end without a closing tag, and those that protect them from tags inside.
+ENDED = ITEMS | {"p": ("td", "th", "li", "div", "article", "section")}
+ENDING = frozenset(ENDED).union(*ENDED.values())
 
 # Words in a class, id or role that mark parts around an article.
 AROUND = re.compile(
@@ -56,9 +61,12 @@ HEADSTART = {"article": 25.0, "main": 15.0, "section": 2.0, "div": 2.0, "blockqu
 
 
 class Node:
-    """An element: its name, parent, children and text in page order, and its points."""
+    """An element: its name, parent, children and text in page order, and its points.
 
-    __slots__ = ("name", "parent", "parts", "cut", "doubtful", "points", "chars", "link_chars")
+    ``ends`` maps "p" and the names of list and table items to the open element that such a tag would end here.
+    """
+
+    __slots__ = ("name", "parent", "parts", "cut", "doubtful", "points", "chars", "link_chars", "ends")
 
     def __init__(self, name: str, parent: Node | None, cut: bool = False):
         self.name, self.parent, self.cut = name, parent, cut
@@ -66,11 +74,31 @@ class Node:
         self.doubtful = False
         self.parts: list[Node | str] = []
         self.points, self.chars, self.link_chars = HEADSTART.get(name, 0.0), 0, 0
+        self.ends: dict[str, Node] = parent.ends if parent else {}
+        if name in ENDING:
+            self.ends = {ended: node for ended, node in self.ends.items() if name not in ENDED[ended]}
+            if name in ENDED:
+                self.ends[name] = self
 
 
 def parse(html: str) -> Node:
-    """The element tree of a page; unclosed and stray tags are put right as browsers do."""
+    """The element tree of a page; unclosed and stray tags are put right as browsers do.
+
+    Takes time in proportion to the page's length, however broken it is.
+    """
     root = node = Node("html", None)
+    # How many elements of each name are open, the root left out.
+    opened: Counter[str] = Counter()
+
+    def close(last: Node) -> Node:
+        """End all open elements up to ``last``; returns the one that stays open."""
+        inner = node
+        while inner is not last:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        opened[last.name] -= 1
+        return last.parent
+
     at, doubts = 0, False
     while tag := TAG.search(html, at):
         if tag.start() > at:
@@ -80,26 +108,23 @@ def parse(html: str) -> Node:
         if not name:
             continue
         if closing:
-            open_node: Node | None = node
-            while open_node and open_node.name != name:
-                open_node = open_node.parent
-            if open_node and open_node.parent:
-                node = open_node.parent
+            if opened[name]:
+                last = node
+                while last.name != name:
+                    last = last.parent
+                node = close(last)
             continue
         if name in ("html", "body"):
             continue
         if name in CLOSES_PARAGRAPH or name in ITEMS:
-            ends, barriers = ((name,), ITEMS[name]) if name in ITEMS else (("p",), ("td", "th", "li", "div", "article", "section"))
-            open_node = node
-            while open_node and open_node.name not in ends and open_node.name not in barriers:
-                open_node = open_node.parent
-            if open_node and open_node.name in ends and open_node.parent:
-                node = open_node.parent
+            ended = node.ends.get(name if name in ITEMS else "p")
+            if ended:
+                node = close(ended)
         words = " ".join(value.strip("\"'") for value in ATTRIBUTE.findall(attributes)) if attributes else ""
         cut = name in CUT or (name not in WITHIN and bool(attributes and HIDDEN.search(attributes)))
         around = not cut and name not in WITHIN and bool(AROUND.search(words) and AROUND.search(words := LAYOUT.sub("", words)))
         if name == "header":
-            cut, around = not any(above == "article" for above in _above(node)), False
+            cut, around = not opened["article"], False
         child = Node(name, node, cut or around)
         if around and not COMMENTS.search(words):
             child.doubtful = doubts = True
@@ -109,6 +134,7 @@ def parse(html: str) -> Node:
             at = end.end() if end else len(html)
         elif name not in VOID and not (attributes and attributes.endswith("/") and name not in CLOSES_PARAGRAPH):
             node = child
+            opened[name] += 1
     if at < len(html):
         node.parts.append(html[at:])
     if doubts:
@@ -147,12 +173,6 @@ def _keep_wrappers(root: Node) -> None:
             node.cut = False
 
 
-def _above(node: Node | None):
-    while node:
-        yield node.name
-        node = node.parent
-
-
 def text_of(nodes: list[Node]) -> str:
     """The text of elements: white space runs become one space, and so do block borders."""
     pieces: list[str] = []
@@ -175,8 +195,10 @@ def score(root: Node) -> list[Node]:
     blocks: list[tuple[Node, list[int]]] = []
     blocks.append((root, [0, 0, 0]))
     stack: list[tuple[Node, bool, list[int]]] = [(root, False, blocks[0][1])]
+    nodes: list[Node] = []
     while stack:
         node, linked, own = stack.pop()
+        nodes.append(node)
         # own: characters, characters in links and commas of the block that the node belongs to
         for part in node.parts:
             if isinstance(part, str):
@@ -203,11 +225,12 @@ def score(root: Node) -> list[Node]:
             holder.points += points * share
             containers[id(holder)] = holder
             holder, share = holder.parent, 0.5
-        above: Node | None = node
-        while above:
-            above.chars += chars
-            above.link_chars += link_chars
-            above = above.parent
+        node.chars, node.link_chars = chars, link_chars
+    # Parents stand before their children in the list.
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.chars += node.chars
+            node.parent.link_chars += node.link_chars
     return list(containers.values())
 
 
@@ -249,7 +272,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html) and its length in code points.
 
     NULL and empty pages, and pages without text, give an empty text. Nothing
-    of the article is cut off, however long it is.
+    of the article is cut off, however long it is. Repeated rows each give
+    their own row, an empty table gives none, and other columns are left out.
     """
     def extract(row: tuple) -> list[tuple]:
         page_id, url, html = row
