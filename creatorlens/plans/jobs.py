@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creatorlens.operators import quality
 from creatorlens.operators.cleaning import parse_performance
 from creatorlens.operators.versions import VersionedTable
-from creatorlens.plans import audience, brand, campaign, corrections, executive, growth, history, investment, loading, payments, rfm, views
+from creatorlens.plans import audience, brand, campaign, corrections, executive, forecast, growth, history, investment, loading, payments, rfm, views
 from creatorlens.plans.dashboard import refresh_dashboards
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.schemas import RAW_TABLES
@@ -190,6 +190,10 @@ def spend_reallocation_plan(spark, folder):
     return investment.spend_reallocation_plan(executive_view(spark, folder))
 
 
+def brand_revenue_forecast(spark, folder):
+    return forecast.brand_revenue_forecast(executive_view(spark, folder))
+
+
 def brand_cohort_retention(spark, folder):
     return history.brand_cohort_retention(warehouse(spark, folder).clean("campaigns"))
 

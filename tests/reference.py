@@ -17,6 +17,7 @@ from creatorlens.plans import (
     campaign_sql,
     corrections_sql,
     executive_sql,
+    forecast_sql,
     growth_sql,
     investment_sql,
     loading_sql,
@@ -25,7 +26,7 @@ from creatorlens.plans import (
 )
 from creatorlens.operators import quality_sql
 
-SQL_MODULES = (views_sql, executive_sql, campaign_sql, brand_sql, audience_sql, growth_sql, investment_sql, loading_sql, corrections_sql, rfm_sql, quality_sql)
+SQL_MODULES = (views_sql, executive_sql, campaign_sql, brand_sql, audience_sql, forecast_sql, growth_sql, investment_sql, loading_sql, corrections_sql, rfm_sql, quality_sql)
 
 
 def reference_sql(name: str) -> str | None:
