@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from creatorlens.operators import quality
 from creatorlens.plans import jobs
 from plans_util import plan_text
 
@@ -52,6 +53,17 @@ def test_views_share_row_counts_and_curves_end_at_totals(spark, data_dir):
     assert last.agg(F.sum("last")).first()[0] == dated
 
 
+def _grouped_before_shuffle(df):
+    return "Aggregate" in plan_text(df, mode="simple").split("Exchange")[-1]
+
+
+def test_copies_are_counted_after_the_shuffle_only(spark):
+    table = spark.range(5).selectExpr("id", "CAST(id AS string) AS text")
+    counted = quality.duplicate_row_counts({"table": table.union(table.limit(2))})
+    assert counted.first().duplicate_rows == 2
+    assert not _grouped_before_shuffle(quality.duplicate_row_counts({"table": table}))
+
+
 def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp_path):
     from creatorlens.operators import cleaning
     from creatorlens.sources import read_raw_parquet
