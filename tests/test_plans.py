@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creatorlens.operators import quality
+from creatorlens.operators import cleaning, quality
 from creatorlens.plans import jobs
+from creatorlens.schemas import RAW_SCHEMAS
 from plans_util import plan_text
 
 
@@ -64,8 +65,13 @@ def test_copies_are_counted_after_the_shuffle_only(spark):
     assert not _grouped_before_shuffle(quality.duplicate_row_counts({"table": table}))
 
 
+def test_copies_are_removed_after_the_shuffle_only(spark):
+    table = spark.range(5).selectExpr("id", "CAST(NULL AS string) AS text")
+    assert cleaning.drop_copies(table.union(table)).count() == 5
+    assert not _grouped_before_shuffle(cleaning.clean_payments(spark.createDataFrame([], RAW_SCHEMAS["payments"])))
+
+
 def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp_path):
-    from creatorlens.operators import cleaning
     from creatorlens.sources import read_raw_parquet
 
     folder = str(data_dir / "odd")
