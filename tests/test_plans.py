@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators import cleaning, quality
 from creatorlens.plans import jobs
+from creatorlens.plans.warehouse import Warehouse
 from creatorlens.schemas import RAW_SCHEMAS
 from plans_util import plan_text
 
@@ -71,6 +72,16 @@ def test_copies_are_removed_after_the_shuffle_only(spark):
     assert not _grouped_before_shuffle(cleaning.clean_payments(spark.createDataFrame([], RAW_SCHEMAS["payments"])))
 
 
+def test_views_need_no_written_clean_table(spark, data_dir):
+    direct, written = (Warehouse(spark, folder=str(data_dir / "odd")) for _ in range(2))
+    written.clean("campaign_performance")
+    for view in ("executive_view", "campaign_view"):
+        rows, expected = getattr(direct, view)(), getattr(written, view)()
+        assert rows.count() > 0
+        assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
+    assert "campaign_performance" not in direct._clean
+
+
 def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp_path):
     from creatorlens.sources import read_raw_parquet
 
