@@ -6,11 +6,11 @@ campaign's budget once per record, as the dashboards define them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions import exact_pct, exact_ratio, ratio_compare, safe_divide
-from creatorlens.operators.timeseries import fill_and_accumulate
+from creatorlens.operators.timeseries import running_total
 from creatorlens.plans.executive import share_of_keys_with
 from creatorlens.plans.views import engagement
 
@@ -103,14 +103,22 @@ def campaign_cost_effectiveness(view: DataFrame) -> DataFrame:
 
 
 def engagement_buildup_curve(view: DataFrame) -> DataFrame:
-    """Cumulative engagement of each campaign on every day between its first and last observed dates."""
+    """Cumulative engagement of each campaign on every day between its first and last observed dates.
+
+    The sum reached on an observed date holds until the day before the next
+    one, so each date is expanded over those days after the sums are made. A
+    campaign without any date has one row, without a day and with zero.
+    """
     per_day = view.groupBy("campaign_id", "date").agg(F.sum(engagement()).alias("daily"))
-    bounds = per_day.groupBy("campaign_id").agg(F.min("date").alias("s"), F.max("date").alias("e"))
-    spine = bounds.select("campaign_id", F.explode_outer(F.sequence("s", F.greatest("s", "e"))).alias("day_date"))
-    daily = per_day.filter(F.col("date").isNotNull()).withColumnRenamed("date", "day_date")
-    curve = fill_and_accumulate(spine, daily, ["campaign_id", "day_date"], ["campaign_id"], "day_date", "cumulative_engagement")
-    return curve.select("campaign_id", "day_date", F.col("cumulative_engagement").cast("bigint")).orderBy(
-        F.col("campaign_id").asc_nulls_first(), F.col("day_date").asc_nulls_first()
+    placed = F.col("campaign_id").isNotNull() & F.col("date").isNotNull()
+    days = per_day.withColumn("daily", F.when(placed, F.coalesce("daily", F.lit(0))).otherwise(F.lit(0)))
+    following = F.lead("date").over(Window.partitionBy("campaign_id").orderBy(F.col("date").asc_nulls_first()))
+    curve = running_total(days, ["campaign_id"], "date", "daily", "cumulative_engagement").withColumn("following", following)
+    held = F.sequence("date", F.coalesce(F.date_sub("following", 1), "date"))
+    return (
+        curve.filter("date IS NOT NULL OR following IS NULL")
+        .select("campaign_id", F.explode_outer(held).alias("day_date"), F.col("cumulative_engagement").cast("bigint"))
+        .orderBy(F.col("campaign_id").asc_nulls_first(), F.col("day_date").asc_nulls_first())
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.operators import cleaning, quality
-from creatorlens.plans import jobs
+from creatorlens.plans import audience, jobs
 from creatorlens.plans.warehouse import Warehouse
 from creatorlens.schemas import RAW_SCHEMAS
 from plans_util import plan_text
@@ -82,6 +82,18 @@ def test_views_need_no_written_clean_table(spark, data_dir):
     assert "campaign_performance" not in direct._clean
 
 
+def test_buildup_curve_holds_sums_between_dates_without_a_join(spark):
+    rows = [("a", "2024-01-30", 1), ("a", "2024-02-02", 2), ("a", "2024-02-02", 3), ("a", None, 9), ("b", None, 4), (None, "2024-01-01", 5)]
+    view = spark.createDataFrame(rows, "campaign_id string, date string, likes long").selectExpr(
+        "campaign_id", "CAST(date AS date) AS date", "likes", "0L AS comments", "0L AS shares"
+    )
+    curve = audience.engagement_buildup_curve(view)
+    assert [(c, d and str(d), n) for c, d, n in curve.collect()] == [
+        (None, "2024-01-01", 0), ("a", "2024-01-30", 1), ("a", "2024-01-31", 1), ("a", "2024-02-01", 1), ("a", "2024-02-02", 6), ("b", None, 0),
+    ]
+    assert "Join" not in plan_text(curve)
+
+
 def test_hot_campaign_partition_is_split_in_the_budget_join(spark, data_dir, tmp_path):
     from creatorlens.sources import read_raw_parquet
 
