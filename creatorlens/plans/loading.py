@@ -25,11 +25,13 @@ ARRIVAL_COLUMNS = {"campaign_performance": "ingested_at"}
 
 def _shared_keys(df: DataFrame, key: str, arrival: str | None) -> DataFrame:
     """Keys on two or more rows; ``_kept`` is the arrival time of the one row that may keep the key, if any."""
-    keyed = df.where(F.col(key).isNotNull())
+    # Few keys repeat, so rows are dealt out by key once and grouped only there.
+    at = F.col(arrival) if arrival else F.lit(None).cast("timestamp")
+    keyed = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), at.alias("_at")).repartition("_key")
     if arrival is None:
-        counts = keyed.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        counts = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
         return counts.where("_n > 1").select("_key", F.lit(None).cast("timestamp").alias("_kept"))
-    moments = keyed.groupBy(F.col(key).alias("_key"), F.col(arrival).alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    moments = keyed.groupBy("_key", "_at").agg(F.count(F.lit(1)).alias("_n"))
     last = moments.groupBy("_key").agg(F.sum("_n").alias("_n"), F.max(F.struct("_at", "_n")).alias("_last"))
     return last.where("_n > 1").select("_key", F.when(F.col("_last._n") == 1, F.col("_last._at")).alias("_kept"))
 

@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 
 from creatorlens.operators.quality import constraint_audit
+from creatorlens.plans import loading
 from creatorlens.plans.loading import accepted_rows, load_tables, quarantine_report
 from creatorlens.schemas import CLEAN_SCHEMAS, RAW_TABLES
 from creatorlens.session import scratch_path
+from plans_util import plan_text
 
 
 def _table(spark, name, rows):
@@ -56,3 +58,10 @@ def test_every_row_is_accepted_or_kept_whole_in_quarantine(loaded):
 def test_accepted_tables_keep_every_constraint(loaded):
     accepted = {name: accepted_rows(df) for name, df in loaded[1].items()}
     assert [r for r in constraint_audit(accepted).collect() if r.violations] == []
+
+
+def test_repeated_keys_are_found_in_one_shuffle(spark):
+    records = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "id string, at long").selectExpr("id", "timestamp_seconds(at) AS at")
+    shared = loading._shared_keys(records, "id", "at")
+    assert [(r._key, r._kept.timestamp()) for r in shared.collect()] == [("a", 2)]
+    assert plan_text(loading._shared_keys(records, "id", "at"), mode="simple").count("Exchange") == 1
