@@ -65,3 +65,9 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
 
     read = [row for path in glob.glob(f"{tmp_path}/brands.csv/*.csv") for row in csv.DictReader(open(path, newline="", encoding="utf-8"))]
     assert {row["brand_name"] for row in read} == {name or "" for name in names}
+
+
+def test_exports_keep_to_the_given_rows_per_file(spark, tmp_path):
+    export_csv(spark.range(10).coalesce(1), str(tmp_path / "out"), rows_per_file=4)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 10
