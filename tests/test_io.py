@@ -4,8 +4,10 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from creatorlens.operators import cleaning
-from creatorlens.sources import export_csv, read_jdbc_table, read_raw_csv, read_raw_parquet
+from creatorlens.sources import export_csv, read_jdbc_table, read_raw_csv, read_raw_parquet, write_parquet
 
 
 def test_raw_csv_reads_every_value_as_text(spark):
@@ -71,3 +73,9 @@ def test_exports_keep_to_the_given_rows_per_file(spark, tmp_path):
     export_csv(spark.range(10).coalesce(1), str(tmp_path / "out"), rows_per_file=4)
     assert len(list((tmp_path / "out").glob("*.csv"))) == 3
     assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 10
+
+
+def test_written_tables_are_stored_with_zstd(spark, tmp_path):
+    path = write_parquet(spark.range(10), str(tmp_path / "table"))
+    assert {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in (tmp_path / "table").glob("*.parquet")} == {"ZSTD"}
+    assert spark.read.parquet(path).count() == 10
