@@ -390,6 +390,25 @@ def meet(places: DataFrame, sets: DataFrame, percent: int, ngram: int, texts: Da
     return found.unionByName(compare(cells_still_apart(persisted(teams.select("key", "doc_id", "blocks", "members", "team"))))).distinct()
 
 
+def links_between(near: DataFrame, sets: DataFrame, percent: int, ngram: int, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets which link in one of the places ``near`` (key, doc_id).
+
+    Members of a large family meet in many places, and texts are heavy. So
+    every text is first sent to one place only, its home, the one with its
+    smallest key. A place has nothing to add if all its members have the same
+    home or are connected by then. Texts are sent to the other places alone.
+    """
+    home = persisted(near.groupBy("doc_id").agg(F.min("key").alias("key")).select("key", "doc_id"))
+    found = persisted(meet(home, sets, percent, ngram, texts))
+    connected = connected_components(found).select(F.col("node").alias("doc_id"), "component")
+    known = home.withColumnRenamed("key", "home").join(connected, "doc_id", "left").withColumn("family", F.coalesce("component", "doc_id"))
+    members = near.join(known, "doc_id").groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("home", "family") for f in (F.min, F.max)])
+    open_places = persisted(members.where("min_home < max_home and min_family < max_family").select("key"))
+    if open_places.isEmpty():
+        return found
+    return found.unionByName(meet(near.join(open_places, "key"), sets, percent, ngram, texts))
+
+
 def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs`` (doc_id, text), as the smallest doc_id that links lead to.
 
@@ -415,10 +434,12 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
     # Persisted, so that the join below can split a content that very many documents share.
     equal = persisted(sets.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id")))
     named = sets.select("doc_id", "size", "content").join(equal, "content", "left")
-    first = sets.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    # Sets are heavy, ids are not: the copies are listed, so that the sets can stay where they are.
+    copies = named.where("doc_id <> first_id").select("doc_id").distinct().join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
+    first = sets.where("content is not null").join(bounded(persisted(copies)), "doc_id", "left_anti")
     near = persisted(meet(meeting_places(first), first, percent, ngram).select(F.col("a").alias("key"), F.col("b").alias("doc_id")))
     near_texts = texts.join(bounded(persisted(near.select("doc_id").distinct())), "doc_id")
-    links = meet(near, first, percent, ngram, near_texts)
+    links = links_between(near, first, percent, ngram, near_texts)
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return named.join(groups, "first_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")
