@@ -3,20 +3,51 @@
 The alternating star method: each round points every node's neighbours at the
 smallest node among them, first the larger neighbours, then the smaller ones.
 Every round shrinks the components' height until each is a star around its
-smallest node. Rounds end in the shared checkpoint folder.
+smallest node. Rounds end in the shared checkpoint folder. A few links need
+no rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.common import persisted
 
 
+# So many links, 4 MB, are connected by one task. Rounds over them would take thousands of tasks.
+FEW_LINKS = 250_000
+
+
+def lead(leader: list[int], x: int) -> int:
+    """The member that stands for all those connected with ``x``."""
+    while leader[x] != x:
+        leader[x] = x = leader[leader[x]]
+    return x
+
+
+def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node that each node of a few links (u, v) is connected with."""
+    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if links:
+        nodes, places = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        leader = list(range(len(nodes)))
+        for u, v in places.reshape(2, -1).T.tolist():
+            a, b = lead(leader, u), lead(leader, v)
+            leader[max(a, b)] = min(a, b)
+        smallest = nodes[[lead(leader, x) for x in range(len(nodes))]]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(smallest)], names=["node", "component"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) is connected with, as (node, component)."""
     edges = persisted(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    if edges.count() <= FEW_LINKS:
+        return persisted(edges.coalesce(1).mapInArrow(connect, "node long, component long"))
     seen = None
     while True:
         # Larger neighbours go to the smallest node around u, u included.

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.common import bounded, map_rows, persisted, whole_groups
-from creatorlens.llm.links import cells_still_apart, connected_components
+from creatorlens.llm.links import cells_still_apart, connected_components, lead
 
 DIMENSIONS = 256
 LEAF = 16
@@ -189,13 +189,6 @@ def may_be_similar(marks: np.ndarray, first: bytes, second: bytes, percent: int)
     return (100 + percent) * met >= percent * (len(first) + len(second)) // 8
 
 
-def lead(leader: list[int], x: int) -> int:
-    """The set that stands for all those connected with ``x``."""
-    while leader[x] != x:
-        leader[x] = x = leader[leader[x]]
-    return x
-
-
 def spanning_links(i: np.ndarray, j: np.ndarray, sets: list[bytes], leader: list[int], percent: int) -> np.ndarray:
     """Which of the pairs (i, j) are links between sets that no earlier link connects; ``leader`` keeps track."""
     new = np.zeros(len(i), dtype=bool)
