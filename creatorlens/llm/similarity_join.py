@@ -11,7 +11,8 @@ Then:
 2. Where sets meet, their group counts are points. They are packed into the
    leaves of an R-tree. The sum of coordinate minima bounds the overlap of
    two sets, and that of two leaves' corners bounds the overlap of any sets
-   in them, so most pairs are dismissed without looking at an n-gram.
+   in them, so most pairs are dismissed without looking at an n-gram. Large
+   sets fill all groups about alike, so theirs are counted in more groups.
 3. The texts of those that are left are sent to where they meet, and their
    n-gram sets are made again and checked there. Texts compress well on the
    way, sets of hashes do not. Only links between sets not yet connected leave a task, so
@@ -34,6 +35,8 @@ from creatorlens.llm.common import bounded, map_rows, persisted, whole_groups
 from creatorlens.llm.links import cells_still_apart, connected_components, lead
 
 DIMENSIONS = 256
+# Larger sets are counted in more groups, with no more n-grams than this in each on average.
+MOST_IN_GROUP = 8
 LEAF = 16
 # A meeting place of more sets than this is worked on in blocks, each with each.
 BLOCK = 1024
@@ -124,8 +127,28 @@ def meeting_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def group_counts(ngrams: np.ndarray) -> np.ndarray:
-    """How many n-grams fall into each of ``DIMENSIONS`` groups: a set's point in the tree."""
-    return np.bincount((ngrams >> np.uint64(40)).astype(np.int64) % DIMENSIONS, minlength=DIMENSIONS)
+    """How many n-grams fall into each of ``DIMENSIONS`` groups, or a power of two times as many for a large set."""
+    groups = DIMENSIONS
+    while len(ngrams) > MOST_IN_GROUP * groups:
+        groups *= 2
+    return np.bincount((ngrams >> np.uint64(40)).astype(np.int64) % groups, minlength=groups)
+
+
+def folded(counts: np.ndarray, groups: int = DIMENSIONS) -> np.ndarray:
+    """The counts of a set in fewer groups; in ``DIMENSIONS`` groups they are its point in the tree."""
+    return counts.reshape(-1, groups).sum(axis=0)
+
+
+def stored_counts(ngrams: np.ndarray) -> bytes:
+    """The group counts of a set in 16 bits each. Those of a set too large for that rule nothing out."""
+    counts = group_counts(ngrams)
+    return (counts if folded(counts).max() < 65535 else np.full(DIMENSIONS, 65535)).astype("<u2").tobytes()
+
+
+def points_of(counts: list[bytes]) -> np.ndarray:
+    """The points in the tree of sets with these stored counts, one in each row."""
+    narrow = (c if len(c) == 2 * DIMENSIONS else folded(np.frombuffer(c, dtype="<u2")).astype("<u2").tobytes() for c in counts)
+    return np.frombuffer(b"".join(narrow), dtype="<u2").reshape(-1, DIMENSIONS)
 
 
 def pairs_within(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +166,24 @@ def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return (100 + percent) * overlap >= percent * (size_a + size_b)
 
 
+def rule_out_large(near: np.ndarray, i: np.ndarray, j: np.ndarray, counts: list[bytes], sizes: np.ndarray, percent: int) -> None:
+    """Clear ``near`` for pairs (i, j) of large sets that can't link by their counts in more groups.
+
+    Pairs of two sets that are near others anyway are left as they are.
+    """
+    large = sizes > MOST_IN_GROUP * DIMENSIONS
+    known: set[int] = set()
+    for at in np.flatnonzero(near & large[i] & large[j]).tolist():
+        x, y = int(i[at]), int(j[at])
+        if x in known and y in known:
+            continue
+        a, b = np.frombuffer(counts[x], dtype="<u2"), np.frombuffer(counts[y], dtype="<u2")
+        groups = min(len(a), len(b))
+        near[at] = _may_link(folded(a, groups)[None], folded(b, groups)[None], sizes[x], sizes[y], percent)[0]
+        if near[at]:
+            known |= {x, y}
+
+
 def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points that may link, by way of the leaves of a packed R-tree."""
     order = np.lexsort((*points.T[:4], sizes))
@@ -226,7 +267,7 @@ def _meetings(percent: int, ngram: int):
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def surviving(keys, ids, points, sizes, side, a, b, sets=None, leader=None, in_question=None) -> pa.RecordBatch | None:
+    def surviving(keys, ids, points, counts, sizes, side, a, b, sets=None, leader=None, in_question=None) -> pa.RecordBatch | None:
         found = []
         for at in range(0, len(a), CHUNK):
             i, j = a[at : at + CHUNK], b[at : at + CHUNK]
@@ -244,6 +285,7 @@ def _meetings(percent: int, ngram: int):
                 near = spanning_links(i, j, sets, leader, percent)
                 found.append(np.stack([ids[i[near]], ids[j[near]]], axis=1))
             else:
+                rule_out_large(near, i, j, counts, sizes, percent)
                 left = np.unique(np.r_[i[near], j[near]])
                 if in_question is not None:
                     in_question[left] = True
@@ -253,7 +295,8 @@ def _meetings(percent: int, ngram: int):
 
     def work(table: pa.Table) -> Iterator[pa.RecordBatch | None]:
         key, block, other, side, ids, sizes = (table.column(i).to_numpy() for i in range(6))
-        points = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype="<u2").reshape(-1, DIMENSIONS)
+        counts = table.column(6).to_pylist()
+        points = points_of(counts)
         new = np.r_[True, (np.diff(key) != 0) | (np.diff(block) != 0) | (np.diff(other) != 0)]
         starts = np.flatnonzero(new)
         lengths = np.diff(np.r_[starts, len(key)])
@@ -267,12 +310,12 @@ def _meetings(percent: int, ngram: int):
         large = lengths > (LEAF if sets is None else 0)
         rows = np.flatnonzero(np.repeat(~large, lengths))
         a, b = pairs_within(lengths[~large])
-        yield surviving(key, ids, points, sizes, side, rows[a], rows[b])
+        yield surviving(key, ids, points, counts, sizes, side, rows[a], rows[b])
         for start, length in zip(starts[large], lengths[large]):
             part = slice(start, start + length)
             own = (None, None, known_near(team[part])) if sets is None else (sets[part], leaders(team[part]))
             for a, b in tree_pairs(points[part], sizes[part], percent):
-                yield surviving(key[part], ids[part], points[part], sizes[part], side[part], a, b, *own)
+                yield surviving(key[part], ids[part], points[part], counts[part], sizes[part], side[part], a, b, *own)
 
     def weigh(batch: pa.RecordBatch) -> np.ndarray:
         weight = 8 * batch.column(5).to_numpy() + 2 * DIMENSIONS
@@ -418,10 +461,8 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFr
         ngrams = ngram_set(row[1], ngram)
         if not len(ngrams):
             return [(row[0], 0, 0, None, [], None)]
-        counts = group_counts(ngrams)
-        # Counts take 16 bits. The point of a text too long for them rules nothing out.
-        counts = (counts if counts.max() < 65535 else np.full(DIMENSIONS, 65535)).astype("<u2").tobytes()
-        return [(row[0], len(ngrams), len(row[1].encode()), xxh3_128_digest(ngrams.tobytes()), meeting_keys(ngrams, percent).tolist(), counts)]
+        keys = meeting_keys(ngrams, percent).tolist()
+        return [(row[0], len(ngrams), len(row[1].encode()), xxh3_128_digest(ngrams.tobytes()), keys, stored_counts(ngrams))]
 
     sets = persisted(map_rows(texts, features, "doc_id long, size long, n_bytes long, content binary, keys array<long>, counts binary"))
     # Persisted, so that the join below can split a content that very many documents share.
